@@ -30,13 +30,13 @@ split AS (
     FROM body
 ),
 fields AS (
-    SELECT *, list_transform(parts, p -> CASE WHEN length(trim(p, ' ')) >= 2 AND starts_with(trim(p, ' '), '"')
+    SELECT *, list_transform(parts, lambda p: CASE WHEN length(trim(p, ' ')) >= 2 AND starts_with(trim(p, ' '), '"')
                                                   AND ends_with(trim(p, ' '), '"')
                                              THEN trim(p, ' ')[2:-2] ELSE trim(p, ' ') END) AS f
     FROM split
 ),
 nulled AS (
-    SELECT *, list_transform(f, x -> nullif(x, '')) AS g FROM fields
+    SELECT *, list_transform(f, lambda x: nullif(x, '')) AS g FROM fields
 ),
 checked AS (
     SELECT *,

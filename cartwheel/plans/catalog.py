@@ -28,7 +28,7 @@ def register_tables(wh: Warehouse) -> str:
     for spec in WAREHOUSE_TABLES:
         name = f"{db}.{spec.name}"
         spark.sql(spec.ddl(name, wh.path(spec.name)))
-        if spec.partitioned:
+        if spec.partitioned and wh.exists(spec.name):
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return db
 

@@ -63,30 +63,38 @@ def _clean_field(raw_field: Column) -> Column:
     return F.when(unquoted == F.lit(""), F.lit(None).cast("string")).otherwise(unquoted)
 
 
+def _not_a_long(field: Column) -> Column:
+    return field.isNotNull() & ~(F.regexp_like(field, F.lit(r"\A-?[0-9]+\z")) & field.try_cast("bigint").isNotNull())
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``status`` (accepted, skipped, rejected), ``reason`` and the five parsed fields."""
+    """Add ``status`` (accepted, skipped, rejected), ``reason`` and the five parsed fields.
+
+    Each step is one projection over an array of fields, so the cleaning
+    and number checks appear once in the generated code, not once per field.
+    """
     body = F.regexp_replace(F.regexp_replace(F.col("line"), r"\A\x{FEFF}", ""), r"\r\z", "")
-    df = lines.withColumn("_body", body)
-    skip = F.regexp_like(F.col("_body"), F.lit(r"\A *\z")) | (F.col("_body") == F.lit(HEADER_LINE))
-    df = df.withColumn("_parts", F.split(F.col("_body"), ",", -1))
-    df = df.select(
+    step1 = lines.select(*lines.columns, body.alias("_body"))
+    step2 = step1.select(
+        "*",
+        (F.regexp_like(F.col("_body"), F.lit(r"\A *\z")) | (F.col("_body") == F.lit(HEADER_LINE))).alias("_skip"),
+        F.transform(F.split(F.col("_body"), ",", -1), _clean_field).alias("_fields"),
+    )
+    numeric_positions = [FIELDS.index(n) for n in NUMERIC_FIELDS]
+    step3 = step2.select(
         "*",
-        *[_clean_field(F.get(F.col("_parts"), i)).alias(f"_{name}") for i, name in enumerate(FIELDS)],
+        (F.size("_fields") != 5).alias("_wrong_count"),
+        F.exists(F.array(*[F.get(F.col("_fields"), i) for i in numeric_positions]), _not_a_long).alias("_bad_number"),
     )
-    bad_number = F.lit(False)
-    for name in NUMERIC_FIELDS:
-        c = F.col(f"_{name}")
-        ok = c.isNull() | (F.regexp_like(c, F.lit(r"\A-?[0-9]+\z")) & c.try_cast("bigint").isNotNull())
-        bad_number = bad_number | ~ok
-    wrong_count = F.size("_parts") != 5
+    skip, wrong_count, bad_number = F.col("_skip"), F.col("_wrong_count"), F.col("_bad_number")
     status = F.when(skip, F.lit(SKIPPED)).when(wrong_count | bad_number, F.lit(REJECTED)).otherwise(F.lit(ACCEPTED))
     reason = F.when(skip, F.lit(None).cast("string")).when(wrong_count, F.lit(FIELD_COUNT)).when(bad_number, F.lit(BAD_NUMBER))
-    accepted = status == F.lit(ACCEPTED)
+    accepted = ~skip & ~wrong_count & ~bad_number
     parsed = [
-        F.when(accepted, F.col(f"_{n}").try_cast("bigint") if n in NUMERIC_FIELDS else F.col(f"_{n}")).alias(n)
-        for n in FIELDS
+        F.when(accepted, F.get(F.col("_fields"), i).try_cast("bigint") if n in NUMERIC_FIELDS else F.get(F.col("_fields"), i)).alias(n)
+        for i, n in enumerate(FIELDS)
     ]
-    return df.select(*lines.columns, status.alias("status"), reason.alias("reason"), *parsed)
+    return step3.select(*lines.columns, status.alias("status"), reason.alias("reason"), *parsed)
 
 
 def parsed_landing(lines: DataFrame) -> DataFrame:
