@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+
+# The column types used by the warehouse tables, by their SQL names.
+_TYPES = {"bigint": LongType, "int": IntegerType, "double": DoubleType, "string": StringType}
 
 RAW_COLUMNS = ("user_id", "item_id", "category_id", "behavior_type", "timestamp")
 
@@ -36,7 +39,7 @@ class TableSpec:
         cols = list(self.columns)
         if self.partitioned:
             cols.append(("dt", "string", ""))
-        return _parse_datatype_string(", ".join(f"{n} {t}" for n, t, _ in cols))
+        return StructType([StructField(n, _TYPES[t](), True) for n, t, _ in cols])
 
     def ddl(self, qualified_name: str, location: str) -> str:
         body = ",\n  ".join(f"`{n}` {t} COMMENT '{_quote(c)}'" for n, t, c in self.columns)
