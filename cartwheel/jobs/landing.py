@@ -10,7 +10,7 @@ from cartwheel.plans.incremental import QUARANTINE, merge_by_key, run_incrementa
 from cartwheel.sources import landing
 from cartwheel.sources.raw_log import table_path
 
-INCREMENTAL_BATCHES = 3
+INCREMENTAL_BATCHES = 2
 # The typed raw rows of accepted lines, keyed by (file_name, line_no) and
 # partitioned by the delivery day named in the file's folder.
 RAW_LINES = "ods_user_behavior_lines"

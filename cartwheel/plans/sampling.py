@@ -1,11 +1,17 @@
 """Exact-size seeded sampling of the raw log, and CSV export.
 
 Every physical row gets a key from a seeded 64-bit hash of its file and its
-position in the file, and the ``n`` rows with the smallest keys form the
-sample: exactly ``min(n, rows)`` rows, without replacement, every row
-equally likely, and the same rows again for the same seed and input. Spark
-plans the ordered limit as a top-``n`` per partition and one small merge,
-so no partition or key is gathered in one place.
+position in the file, and the ``n`` rows with the smallest keys (ties broken
+by file and position) form the sample: exactly ``min(n, rows)`` rows,
+without replacement, every row equally likely, and the same rows again for
+the same seed and input.
+
+Small samples use Spark's ordered limit (a top-``n`` per partition and one
+small merge). Large samples would make that merge a single task holding
+``n`` rows, so they are selected by key range instead: a distributed
+quantile sketch brackets the ``n``-th key in a narrow band, rows below the
+band are taken as they are, and only the rows inside the band are ordered
+to pick the remaining few.
 """
 
 from __future__ import annotations
@@ -17,15 +23,47 @@ from pyspark.sql import functions as F
 
 from cartwheel.sources.warehouse import Warehouse
 
+# Above this many rows the sample is selected by key range, not by an ordered limit.
+ORDERED_LIMIT_MAX = 100_000
+# Relative rank error of the quantile sketch that brackets the n-th key.
+SKETCH_ERROR = 0.001
 
-def sample_exact(raw: DataFrame, n: int, seed: int, wh: Warehouse | None = None) -> DataFrame:
-    columns = raw.columns
-    keyed = raw.select(
-        *columns,
+
+def _keyed(raw: DataFrame, seed: int) -> DataFrame:
+    return raw.select(
+        *raw.columns,
         F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_key"),
+        F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_pos"),
     )
-    sample = keyed.orderBy("_key", "_pos").limit(n).select(*columns)
+
+
+def _by_range(keyed: DataFrame, n: int, total: int) -> DataFrame:
+    p = n / total
+    band = SKETCH_ERROR * 2
+    lo_p, hi_p = max(p - band, 0.0), min(p + band, 1.0)
+    lo, hi = keyed.approxQuantile("_key", [lo_p, hi_p], SKETCH_ERROR)
+    if lo_p == 0.0:
+        lo = None
+    below = keyed.where(F.col("_key") < F.lit(lo)) if lo is not None else keyed.where(F.lit(False))
+    taken = below.count()
+    inside = keyed.where((F.col("_key") >= F.lit(lo)) if lo is not None else F.lit(True)).where(F.col("_key") <= F.lit(hi))
+    if taken > n or taken + inside.count() < n:
+        # The sketch missed its guarantee; fall back to the ordered limit.
+        return keyed.orderBy("_key", "_file", "_pos").limit(n)
+    rest = inside.orderBy("_key", "_file", "_pos").limit(n - taken)
+    return below.unionByName(rest)
+
+
+def sample_exact(raw: DataFrame, n: int, seed: int, wh: Warehouse | None = None) -> DataFrame:
+    columns = raw.columns
+    keyed = _keyed(raw, seed)
+    if n <= ORDERED_LIMIT_MAX:
+        sample = keyed.orderBy("_key", "_file", "_pos").limit(n)
+    else:
+        total = raw.count()
+        sample = keyed if n >= total else _by_range(keyed, n, total)
+    sample = sample.select(*columns)
     if wh is not None:
         wh.checkpoint_dir()
         sample = sample.checkpoint()

@@ -126,3 +126,13 @@ def test_redelivery_counts_once(spark):
     assert len(parsed) == 1
     audit = landing.file_audit(df).first()
     assert (audit["deliveries"], audit["lines"], audit["accepted"]) == (2, 1, 1)
+
+
+def test_range_selection_equals_ordered_limit(spark, medium_dir, monkeypatch):
+    import cartwheel.plans.sampling as sampling
+
+    raw = common.raw_log(spark, medium_dir)
+    ordered = sample_exact(raw, 20000, 5).collect()
+    monkeypatch.setattr(sampling, "ORDERED_LIMIT_MAX", 0)
+    ranged = sampling.sample_exact(raw, 20000, 5).collect()
+    assert sorted(map(tuple, ordered), key=repr) == sorted(map(tuple, ranged), key=repr)
