@@ -117,6 +117,35 @@ FROM pairs p JOIN kept a ON a.k = p.ka JOIN kept c ON c.k = p.kb CROSS JOIN tota
 """)
 
 
+FREQUENT_ITEMSETS_SQL = with_valid("""
+WITH b AS (SELECT DISTINCT user_id, item_id FROM valid WHERE behavior_type = 'buy'),
+total AS (SELECT count(DISTINCT user_id) AS n_users FROM b),
+floor_count AS (SELECT greatest(2, CAST(ceil(0.001 * n_users) AS BIGINT)) AS m, n_users FROM total),
+ones AS (
+    SELECT item_id AS a, count(*) AS buyers FROM b GROUP BY item_id
+    HAVING count(*) >= (SELECT m FROM floor_count)
+),
+twos AS (
+    SELECT x.item_id AS a, y.item_id AS c, count(*) AS buyers
+    FROM b x JOIN b y ON x.user_id = y.user_id AND x.item_id < y.item_id
+    WHERE x.item_id IN (SELECT a FROM ones) AND y.item_id IN (SELECT a FROM ones)
+    GROUP BY 1, 2 HAVING count(*) >= (SELECT m FROM floor_count)
+),
+threes AS (
+    SELECT x.item_id AS a, y.item_id AS c, z.item_id AS e, count(*) AS buyers
+    FROM b x JOIN b y ON x.user_id = y.user_id AND x.item_id < y.item_id
+             JOIN b z ON z.user_id = x.user_id AND y.item_id < z.item_id
+    WHERE (x.item_id, y.item_id) IN (SELECT a, c FROM twos)
+    GROUP BY 1, 2, 3 HAVING count(*) >= (SELECT m FROM floor_count)
+),
+sets AS (
+    SELECT [a] AS items, buyers FROM ones
+    UNION ALL SELECT [a, c], buyers FROM twos
+    UNION ALL SELECT [a, c, e], buyers FROM threes
+)
+SELECT items, CAST(len(items) AS INTEGER) AS set_size, buyers, buyers / (SELECT n_users FROM total) AS support FROM sets
+""")
+
 CO_PURCHASE_RULES_SQL = _rules_sql("item_id", "item_a", "item_b")
 CATEGORY_CO_PURCHASE_RULES_SQL = _rules_sql("category_id", "category_a", "category_b")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,40 +71,27 @@ def association_rules(
 def frequent_itemsets(detail: DataFrame, min_support: float = 0.001, max_size: int = 3, min_floor: int = 2) -> DataFrame:
     """All sets of 1 to ``max_size`` items held by at least ``min_count`` baskets.
 
-    ``min_count = max(min_floor, ceil(min_support * N))``. Level-wise
-    (Apriori) with DataFrame joins: a basket's items are first cut to the
-    frequent single items, and a k-set is only extended by a larger item
-    when the k-set itself is frequent, so every candidate has frequent
-    subsets on that side. Candidates are then counted and cut again.
+    ``min_count = max(min_floor, ceil(min_support * N))`` with N the users
+    with a nonempty basket. Mined with Spark's parallel FP-growth: each
+    basket sends its frequency-ordered prefix paths to a bounded number of
+    item groups, and each group grows its own FP-tree, so no basket's item
+    pairs are enumerated.
     """
     b = baskets(detail, "item_id")
     n_users = b.select("user_id").distinct().count()
+    schema = "items array<bigint>, set_size int, buyers bigint, support double"
     if n_users == 0:
-        return b.sparkSession.createDataFrame([], "items array<bigint>, set_size int, buyers bigint, support double")
+        return b.sparkSession.createDataFrame([], schema)
     min_count = max(min_floor, math.ceil(min_support * n_users))
-
-    singles = b.groupBy("item_id").agg(F.count(F.lit(1)).cast("long").alias("buyers")).where(F.col("buyers") >= min_count)
-    frequent_b = b.join(singles.select("item_id"), "item_id", "left_semi")
-    levels = [singles.select(F.array("item_id").alias("items"), "buyers")]
-
-    # Baskets holding each frequent k-set, as (user, items, last item).
-    holders = frequent_b.select("user_id", F.array("item_id").alias("items"), F.col("item_id").alias("_last"))
-    current = levels[0]
-    for _size in range(2, max_size + 1):
-        holders = holders.join(current.select("items"), "items", "left_semi")
-        grown = holders.join(
-            frequent_b.select("user_id", F.col("item_id").alias("_next")), "user_id"
-        ).where(F.col("_next") > F.col("_last"))
-        holders = grown.select("user_id", F.concat("items", F.array("_next")).alias("items"), F.col("_next").alias("_last"))
-        counted = holders.groupBy("items").agg(F.count(F.lit(1)).cast("long").alias("buyers")).where(F.col("buyers") >= min_count)
-        levels.append(counted)
-        current = counted
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.select(
-        "items",
+    transactions = b.groupBy("user_id").agg(F.collect_list("item_id").alias("items"))
+    # FP-growth keeps sets with ceil(fraction * N) baskets; half a basket below
+    # min_count makes that ceiling exactly min_count despite rounding.
+    fraction = (min_count - 0.5) / n_users
+    model = FPGrowth(itemsCol="items", minSupport=fraction, minConfidence=1.0).fit(transactions)
+    sets = model.freqItemsets.where(F.size("items") <= max_size)
+    return sets.select(
+        F.array_sort(F.col("items").cast("array<bigint>")).alias("items"),
         F.size("items").cast("int").alias("set_size"),
-        "buyers",
-        (F.col("buyers").cast("double") / F.lit(float(n_users))).alias("support"),
+        F.col("freq").cast("long").alias("buyers"),
+        (F.col("freq").cast("double") / F.lit(float(n_users))).alias("support"),
     )
