@@ -163,3 +163,18 @@ def rfm_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
     state = merge_buyer_state(wh, detail(spark, data_dir))
     return segment_state(state)
+
+
+REPURCHASE_INTERVAL_DISTRIBUTION_SQL = with_valid("""
+WITH days AS (SELECT DISTINCT user_id, CAST(dt AS DATE) AS d FROM valid WHERE behavior_type = 'buy'),
+gaps AS (
+    SELECT user_id, CAST(lead(d) OVER (PARTITION BY user_id ORDER BY d) - d AS INTEGER) AS gap_days FROM days
+)
+SELECT gap_days, count(*) AS day_pairs, count(DISTINCT user_id) AS buyers
+FROM gaps WHERE gap_days IS NOT NULL GROUP BY gap_days
+""")
+
+
+def repurchase_interval_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between consecutive purchase days of the same buyer, counted per gap length."""
+    return rfm.repurchase_intervals(detail(spark, data_dir))

@@ -177,3 +177,22 @@ def rfm_segment_transitions(
         segment_label(r_to, F.col("f_to"), recency_days, frequency).alias("to_segment"),
     )
     return labelled.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).cast("long").alias("user_cnt"))
+
+
+def repurchase_intervals(detail: DataFrame) -> DataFrame:
+    """Gaps in days between each buyer's consecutive purchase days, counted per gap length.
+
+    ``day_pairs`` counts (purchase day, next purchase day) pairs with that gap;
+    ``buyers`` the distinct users with at least one such pair. Built from the
+    (user, purchase day) table with one window pass by user, so a user's
+    repeated purchases on one day count once.
+    """
+    days = buy_days(detail).select("user_id", dt_to_date("dt").alias("_d"))
+    w = Window.partitionBy("user_id").orderBy("_d")
+    gaps = days.select("user_id", F.datediff(F.lead("_d").over(w), F.col("_d")).alias("gap_days")).where(
+        F.col("gap_days").isNotNull()
+    )
+    per_user = gaps.groupBy("gap_days", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_user.groupBy("gap_days").agg(
+        F.sum("_n").cast("long").alias("day_pairs"), F.count(F.lit(1)).cast("long").alias("buyers")
+    ).select(F.col("gap_days").cast("int").alias("gap_days"), "day_pairs", "buyers")

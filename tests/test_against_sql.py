@@ -32,6 +32,7 @@ CASES = {
     "rfm_priority_list": (rfm.rfm_priority_list, rfm.RFM_PRIORITY_LIST_SQL),
     "rfm_score_grid": (rfm.rfm_score_grid, rfm.RFM_SCORE_GRID_SQL),
     "rfm_state_merge": (rfm.rfm_state_merge, rfm.RFM_STATE_MERGE_SQL),
+    "repurchase_interval_distribution": (rfm.repurchase_interval_distribution, rfm.REPURCHASE_INTERVAL_DISTRIBUTION_SQL),
     "item_rank_history": (items.item_rank_history, items.ITEM_RANK_HISTORY_SQL),
     "item_rank_one_day": (items.item_rank_one_day, items.ITEM_RANK_ONE_DAY_SQL),
     "top50_items_daily": (items.top50_items_daily, items.TOP50_ITEMS_DAILY_SQL),
