@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import BUY
 from cartwheel.operators.items import rank_by_count
+from cartwheel.sources.warehouse import ensure_checkpoint_dir, warehouse_root
+
+# Largest kept-key set that is broadcast to every task (about 16 MB of keys and counts).
+BROADCAST_MAX_KEYS = 1_000_000
 
 
 def baskets(detail: DataFrame, key: str = "item_id") -> DataFrame:
@@ -44,7 +48,14 @@ def association_rules(
     n_key = b.groupBy(key).agg(F.count(F.lit(1)).cast("long").alias("n"))
     n_users = b.select("user_id").distinct().count()
     kept = rank_by_count(n_key.withColumn("_all", F.lit(0)), ["_all"], "n", "_rank", top_n).select(key, "n")
-    pruned = b.join(kept.select(key), key, "left_semi")
+    # The kept keys are about top_n rows (more only with ties at the cut);
+    # materialise them once, and broadcast them when the count proves them
+    # small, so pruning never shuffles purchases by a popular key.
+    ensure_checkpoint_dir(b.sparkSession, warehouse_root(b.sparkSession))
+    kept = kept.checkpoint()
+    small = kept.count() <= BROADCAST_MAX_KEYS
+    keys = F.broadcast(kept.select(key)) if small else kept.select(key)
+    pruned = b.join(keys, key, "left_semi")
     a_side = pruned.select("user_id", F.col(key).alias(left))
     b_side = pruned.select("user_id", F.col(key).alias(right))
     pairs = (
@@ -55,6 +66,8 @@ def association_rules(
     )
     na = kept.select(F.col(key).alias(left), F.col("n").alias("_na"))
     nb = kept.select(F.col(key).alias(right), F.col("n").alias("_nb"))
+    if small:
+        na, nb = F.broadcast(na), F.broadcast(nb)
     total = F.lit(float(n_users))
     scored = pairs.join(na, left).join(nb, right)
     confidence = F.col("pair_users").cast("double") / F.col("_na").cast("double")
