@@ -45,8 +45,11 @@ def merge_buyer_state(wh: Warehouse, detail: DataFrame, table: str = STATE_TABLE
     one in day order: counts add up and the latest purchase day is a maximum.
     """
     version, state = latest_version(wh, table)
-    merged_days = state.where(F.col("merged_dt").isNotNull()).select(F.col("merged_dt").alias("dt"))
-    fresh = detail.join(merged_days, "dt", "left_anti")
+    # One marker per merged day: a list bounded by the calendar. Filtering on
+    # it keeps the detail rows where they are (and prunes day partitions)
+    # instead of shuffling them by day.
+    merged_days = [r[0] for r in state.where(F.col("merged_dt").isNotNull()).select("merged_dt").collect()]
+    fresh = detail.where(~F.col("dt").isin(merged_days)) if merged_days else detail
     new_days = fresh.select("dt").distinct()
     delta = (
         fresh.where(F.col("behavior_type") == BUY)
