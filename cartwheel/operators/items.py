@@ -152,3 +152,30 @@ def approx_item_buyers(detail: DataFrame, rsd: float = 0.02) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("buy_cnt"),
         F.approx_count_distinct("user_id", rsd).cast("long").alias("approx_buyers"),
     )
+
+
+def item_rank_single_scan(detail: DataFrame) -> DataFrame:
+    """:func:`item_rank_history` from one grouping-sets aggregate over all detail rows.
+
+    The (dt, item) set gives each item's purchases and buyers; the (dt) set
+    gives each day's purchase total, whose zero marks a day without sales
+    that gets the placeholder row. Equal to the two-scan form; it expands
+    every row once per set, which trades memory for a single pass.
+    """
+    bt = F.col("behavior_type")
+    per_user = detail.groupBy("dt", "item_id", "user_id").agg(count_where(bt == BUY).alias("_buys"))
+    sets = per_user.groupingSets([["dt", "item_id"], ["dt"]], "dt", "item_id").agg(
+        F.sum("_buys").cast("long").alias("buy_cnt"),
+        F.count_distinct(F.when(F.col("_buys") > 0, F.col("user_id"))).cast("long").alias("buy_user_cnt"),
+        F.grouping("item_id").alias("_day_row"),
+    )
+    item_rows = sets.where((F.col("_day_row") == 0) & (F.col("buy_cnt") > 0)).select("dt", "item_id", "buy_cnt", "buy_user_cnt")
+    ranked = rank_by_count(item_rows, ["dt"], "buy_cnt", "item_rank").select(*ITEM_RANK_COLUMNS)
+    empty_days = sets.where((F.col("_day_row") == 1) & (F.col("buy_cnt") == 0)).select(
+        "dt",
+        F.lit(None).cast("long").alias("item_id"),
+        F.lit(None).cast("long").alias("buy_cnt"),
+        F.lit(None).cast("long").alias("buy_user_cnt"),
+        F.lit(None).cast("long").alias("item_rank"),
+    )
+    return ranked.unionByName(empty_days)

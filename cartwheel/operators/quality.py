@@ -128,3 +128,8 @@ def expiry_plan(days: DataFrame, as_of: str, keep_days: int = 30) -> DataFrame:
     """
     cutoff = F.date_sub(F.lit(as_of).cast("date"), keep_days)
     return days.select("dt", (F.to_date("dt") < cutoff).alias("expired"))
+
+
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` rows, for a look at a table (no ordering or randomness is implied)."""
+    return df.limit(n)

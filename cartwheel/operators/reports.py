@@ -45,3 +45,33 @@ def provisional(summary: DataFrame) -> DataFrame:
     return summary.select(
         "dt", *[(_null(c) if c in retention else F.col(c)).alias(c) for c in SUMMARY_COLUMNS[1:]]
     )
+
+
+def dashboard_feeds(summary: DataFrame, segment_counts: DataFrame, top: DataFrame) -> dict[str, DataFrame]:
+    """The data behind the six dashboard charts, from the wide report, the segment counts and the top list.
+
+    ``pv_uv_trend`` and ``repurchase_trend`` are daily series, ``funnel_percent``
+    the funnel rates in percent with two decimals, ``retention_curve`` one row
+    per day and offset, ``segment_share`` each segment's share of the day's
+    buyers, and ``top_items`` the ranked list ordered by day and rank.
+    """
+    from cartwheel.operators.profiles import funnel_percent
+    from cartwheel.operators.rfm import rfm_segment_share
+
+    curve = summary.select(
+        "dt",
+        "active_uv",
+        F.explode(
+            F.array(
+                *[F.struct(F.lit(n).alias("offset_days"), F.col(f"retention_{n}d").alias("retention")) for n in (1, 3, 7)]
+            )
+        ).alias("_r"),
+    ).select("dt", F.col("_r.offset_days").cast("int").alias("offset_days"), "active_uv", F.col("_r.retention").alias("retention"))
+    return {
+        "pv_uv_trend": summary.select("dt", "pv", "uv"),
+        "funnel_percent": funnel_percent(summary.select(*FUNNEL_COLUMNS)),
+        "retention_curve": curve,
+        "repurchase_trend": summary.select(*REPURCHASE_COLUMNS),
+        "segment_share": rfm_segment_share(segment_counts),
+        "top_items": top.orderBy("dt", "item_rank", "item_id"),
+    }

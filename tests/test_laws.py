@@ -89,3 +89,21 @@ def test_segment_shares_sum_to_one(detail):
     share = rfm.rfm_segment_share(rfm.rfm_segment_counts(rfm.rfm_history(detail)))
     sums = share.groupBy("dt").agg(F.sum("share").alias("s"))
     assert sums.where(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
+
+
+def test_single_scan_ranking_equals_two_scan_ranking(detail):
+    a = items.item_rank_history(detail)
+    b = items.item_rank_single_scan(detail)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_dashboard_feeds(activity, detail):
+    from cartwheel.operators import quality
+
+    summary = dm.daily_summary_single_pass(activity)
+    feeds = reports.dashboard_feeds(summary, rfm.rfm_segment_counts(rfm.rfm_history(detail)), items.top_items(items.item_rank(detail), 50))
+    assert set(feeds) == {"pv_uv_trend", "funnel_percent", "retention_curve", "repurchase_trend", "segment_share", "top_items"}
+    days = summary.count()
+    assert feeds["retention_curve"].count() == 3 * days
+    assert feeds["pv_uv_trend"].count() == days
+    assert quality.preview(feeds["top_items"], 5).count() == 5
