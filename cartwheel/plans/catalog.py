@@ -8,6 +8,8 @@ the partitions already on disk.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,11 @@ from cartwheel.sources.warehouse import Warehouse
 
 
 def database_name(wh: Warehouse) -> str:
-    leaf = wh.root.rstrip("/").split("/")[-1]
-    return "cartwheel_" + "".join(ch if ch.isalnum() else "_" for ch in leaf).lower()
+    """One database per warehouse root: the root's last folder name plus a hash of the whole path."""
+    root = wh.root.rstrip("/")
+    leaf = root.split("/")[-1]
+    digest = hashlib.sha1(root.encode("utf-8")).hexdigest()[:8]
+    return "cartwheel_" + "".join(ch if ch.isalnum() else "_" for ch in leaf).lower() + "_" + digest
 
 
 def register_tables(wh: Warehouse) -> str:
