@@ -39,7 +39,7 @@ def _local_wall_clock(ts: Column, tz: str) -> Column:
     Built from NTZ arithmetic so that the result does not depend on the
     session time zone.
     """
-    utc_wall = F.timestampadd("SECOND", ts, F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
+    utc_wall = F.timestamp_add("SECOND", ts, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.convert_timezone(F.lit(UTC), F.lit(tz), utc_wall)
 
 
