@@ -1,10 +1,11 @@
 """Full historical backfill: raw log -> detail -> six metric tables -> three reports.
 
-Layers run in dependency order. Each layer is written with the dynamic
-partition sink (only the days present in its output are replaced), and the
-next layer reads the written table back, so a failure part way through can
-be resumed from the last finished layer and a rerun rewrites identical
-tables.
+Layers run in dependency order; the tables of one layer do not depend on
+each other and are written as concurrent Spark jobs. Each table is written
+with the dynamic partition sink (only the days present in its output are
+replaced), and the next layer reads the written table back, so a failure
+part way through can be resumed from the last finished layer and a rerun
+rewrites identical tables.
 
 The user-day activity table feeds four metric tables; it is written once to
 the checkpoint folder so the window pass of retention and repurchase and the
@@ -31,11 +32,17 @@ from cartwheel.schemas import (
     TOP_ITEMS,
     TRAFFIC,
 )
+from cartwheel.plans.concurrency import run_concurrently
 from cartwheel.sources.warehouse import Warehouse
 
 TOP_N = 50
 
 
+def write_all(wh: Warehouse, outputs: dict[str, DataFrame]) -> None:
+    """Write each (table, DataFrame) with the backfill sink, as concurrent jobs."""
+    run_concurrently([lambda t=table, d=df: wh.overwrite_dynamic(d, t) for table, df in outputs.items()])
+
+
 def build_detail(wh: Warehouse, raw: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     wh.overwrite_dynamic(clean_events(raw, start, end), DETAIL.name)
     return wh.read(DETAIL.name, start, end).select(*DETAIL_COLUMNS)
@@ -45,12 +52,17 @@ def build_metrics(wh: Warehouse, detail: DataFrame) -> dict[str, DataFrame]:
     """Write the six metric tables from the detail layer; return them read back."""
     wh.checkpoint_dir()
     activity = dm.user_day_activity(detail).checkpoint()
-    wh.overwrite_dynamic(dm.traffic_metrics(activity), TRAFFIC.name)
-    wh.overwrite_dynamic(dm.funnel_metrics(activity), FUNNEL.name)
-    wh.overwrite_dynamic(dm.retention_metrics(activity), RETENTION.name)
-    wh.overwrite_dynamic(dm.repurchase_metrics(activity), REPURCHASE.name)
-    wh.overwrite_dynamic(rfm.rfm_history(detail), RFM.name)
-    wh.overwrite_dynamic(items.item_rank_history(detail), ITEM_RANK.name)
+    write_all(
+        wh,
+        {
+            TRAFFIC.name: dm.traffic_metrics(activity),
+            FUNNEL.name: dm.funnel_metrics(activity),
+            RETENTION.name: dm.retention_metrics(activity),
+            REPURCHASE.name: dm.repurchase_metrics(activity),
+            RFM.name: rfm.rfm_history(detail),
+            ITEM_RANK.name: items.item_rank_history(detail),
+        },
+    )
     names = (TRAFFIC, FUNNEL, RETENTION, REPURCHASE, RFM, ITEM_RANK)
     return {t.name: wh.read(t.name) for t in names}
 
@@ -60,9 +72,14 @@ def build_reports(wh: Warehouse, metrics: dict[str, DataFrame]) -> DataFrame:
     summary = reports.daily_summary(
         metrics[TRAFFIC.name], metrics[FUNNEL.name], metrics[RETENTION.name], metrics[REPURCHASE.name]
     )
-    wh.overwrite_dynamic(summary, SUMMARY.name)
-    wh.overwrite_dynamic(rfm.rfm_segment_counts(metrics[RFM.name]), RFM_COUNTS.name)
-    wh.overwrite_dynamic(items.top_items(metrics[ITEM_RANK.name], TOP_N), TOP_ITEMS.name)
+    write_all(
+        wh,
+        {
+            SUMMARY.name: summary,
+            RFM_COUNTS.name: rfm.rfm_segment_counts(metrics[RFM.name]),
+            TOP_ITEMS.name: items.top_items(metrics[ITEM_RANK.name], TOP_N),
+        },
+    )
     return wh.read(SUMMARY.name).select(*dm.SUMMARY_COLUMNS)
 
 

@@ -21,6 +21,7 @@ from cartwheel.functions import shift_day
 from cartwheel.operators import daily_metrics as dm
 from cartwheel.operators import items, reports, rfm
 from cartwheel.operators.clean import DETAIL_COLUMNS, clean_events
+from cartwheel.plans.concurrency import run_concurrently
 from cartwheel.schemas import (
     DETAIL,
     FUNNEL,
@@ -63,24 +64,30 @@ def ensure_detail_history(wh: Warehouse, raw: DataFrame, before: str) -> None:
 
 
 def publish_day_metrics(wh: Warehouse, dt: str) -> None:
-    """Overwrite the ``dt`` partitions of the metric tables and of the segment and top-50 reports."""
-    day = wh.read(DETAIL.name, dt, dt).select(*DETAIL_COLUMNS)
-    day_activity = dm.user_day_activity(day)
-    wh.overwrite_partition(dm.traffic_metrics(day_activity), TRAFFIC.name, dt)
-    wh.overwrite_partition(dm.funnel_metrics(day_activity), FUNNEL.name, dt)
+    """Overwrite the ``dt`` partitions of the metric tables and of the segment and top-50 reports.
 
+    The metric partitions only read the detail table, so they are written as
+    concurrent jobs; the two reports then read those partitions.
+    """
+    day = wh.read(DETAIL.name, dt, dt).select(*DETAIL_COLUMNS)
     window = wh.read(DETAIL.name, shift_day(dt, -(WINDOW_DAYS - 1)), dt).select(*DETAIL_COLUMNS)
-    repurchase = dm.repurchase_metrics(dm.user_day_activity(window))
-    wh.overwrite_partition(repurchase, REPURCHASE.name, dt)
-
     history = wh.read(DETAIL.name, end=dt).select(*DETAIL_COLUMNS)
-    snapshot = rfm.rfm_snapshot(history, dt)
-    wh.overwrite_partition(snapshot, RFM.name, dt)
-    wh.overwrite_partition(rfm.rfm_segment_counts(wh.read(RFM.name, dt, dt)), RFM_COUNTS.name, dt)
-
-    ranks = items.item_rank(day)
-    wh.overwrite_partition(ranks, ITEM_RANK.name, dt)
-    wh.overwrite_partition(items.top_items(wh.read(ITEM_RANK.name, dt, dt)), TOP_ITEMS.name, dt)
+    day_activity = dm.user_day_activity(day)
+    run_concurrently(
+        [
+            lambda: wh.overwrite_partition(dm.traffic_metrics(day_activity), TRAFFIC.name, dt),
+            lambda: wh.overwrite_partition(dm.funnel_metrics(day_activity), FUNNEL.name, dt),
+            lambda: wh.overwrite_partition(dm.repurchase_metrics(dm.user_day_activity(window)), REPURCHASE.name, dt),
+            lambda: wh.overwrite_partition(rfm.rfm_snapshot(history, dt), RFM.name, dt),
+            lambda: wh.overwrite_partition(items.item_rank(day), ITEM_RANK.name, dt),
+        ]
+    )
+    run_concurrently(
+        [
+            lambda: wh.overwrite_partition(rfm.rfm_segment_counts(wh.read(RFM.name, dt, dt)), RFM_COUNTS.name, dt),
+            lambda: wh.overwrite_partition(items.top_items(wh.read(ITEM_RANK.name, dt, dt)), TOP_ITEMS.name, dt),
+        ]
+    )
 
 
 def publish_summary(wh: Warehouse, dt: str, with_retention: bool) -> None:
@@ -102,9 +109,13 @@ def run_daily(wh: Warehouse, raw: DataFrame, dt: str) -> DataFrame:
     restated = shift_day(dt, -RESTATE_AFTER_DAYS)
     ensure_detail_history(wh, raw, dt)
     load_detail_day(wh, raw, dt)
-    publish_day_metrics(wh, dt)
-    publish_summary(wh, dt, with_retention=False)
-    restate_retention(wh, restated)
-    publish_summary(wh, restated, with_retention=True)
+    run_concurrently(
+        [
+            lambda: publish_day_metrics(wh, dt),
+            lambda: publish_summary(wh, dt, with_retention=False),
+            lambda: restate_retention(wh, restated),
+            lambda: publish_summary(wh, restated, with_retention=True),
+        ]
+    )
     summary = wh.read(SUMMARY.name)
     return summary.where(F.col("dt").isin(dt, restated)).select(*dm.SUMMARY_COLUMNS)
