@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.jobs.common import LANDING_LINES, warehouse
-from cartwheel.plans.incremental import QUARANTINE, merge_by_key, run_incremental, QUARANTINE_SCHEMA
+from cartwheel.plans.concurrency import run_concurrently
+from cartwheel.plans.incremental import QUARANTINE, QUARANTINE_SCHEMA, merge_by_key, run_incremental
 from cartwheel.sources import landing
 from cartwheel.sources.raw_log import table_path
 
@@ -122,15 +123,20 @@ def ingest_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     rerun or a redelivered file adds no duplicate line.
     """
     wh = warehouse(spark, data_dir)
-    parsed = landing.parsed_landing(landing_lines(spark, data_dir))
+    wh.checkpoint_dir()
+    parsed = landing.parsed_landing(landing_lines(spark, data_dir)).checkpoint()
     raw_rows = landing.accepted_rows(parsed).withColumn("landing_day", landing.landing_day(F.col("file_name")))
     raw_schema = (
         "file_name string, line_no bigint, user_id bigint, item_id bigint, category_id bigint, "
         "behavior_type string, timestamp bigint, landing_day string"
     )
-    merge_by_key(wh, RAW_LINES, raw_schema, raw_rows, "landing_day", ["file_name", "line_no"])
     rejects = landing.rejected_lines(parsed).withColumn("landing_day", landing.landing_day(F.col("file_name")))
-    merge_by_key(wh, QUARANTINE, QUARANTINE_SCHEMA, rejects, "landing_day", ["file_name", "line_no"])
+    run_concurrently(
+        [
+            lambda: merge_by_key(wh, RAW_LINES, raw_schema, raw_rows, "landing_day", ["file_name", "line_no"]),
+            lambda: merge_by_key(wh, QUARANTINE, QUARANTINE_SCHEMA, rejects, "landing_day", ["file_name", "line_no"]),
+        ]
+    )
     return spark.read.schema(raw_schema).parquet(wh.path(RAW_LINES)).select(*landing.PARSED_COLUMNS)
 
 

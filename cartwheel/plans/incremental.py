@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.plans.concurrency import run_concurrently
 from cartwheel.sources import landing
 from cartwheel.sources.warehouse import Warehouse
 
@@ -76,10 +77,17 @@ def process_batch(wh: Warehouse, lines: DataFrame, until=None) -> int:
     if count == 0:
         return 0
     batch_lines = lines.join(pending, ["file_name", "arrived_at"], "left_semi")
-    parsed = landing.parsed_landing(batch_lines)
-    merge_by_key(wh, DETAIL_LINES, DETAIL_LINES_SCHEMA, landing.detail_lines(parsed), "dt", ["file_name", "line_no"])
+    # Parsed once and materialised: both merges below read it twice each.
+    parsed = landing.parsed_landing(batch_lines).checkpoint()
     rejects = landing.rejected_lines(parsed).withColumn("landing_day", landing.landing_day(F.col("file_name")))
-    merge_by_key(wh, QUARANTINE, QUARANTINE_SCHEMA, rejects, "landing_day", ["file_name", "line_no"])
+    run_concurrently(
+        [
+            lambda: merge_by_key(
+                wh, DETAIL_LINES, DETAIL_LINES_SCHEMA, landing.detail_lines(parsed), "dt", ["file_name", "line_no"]
+            ),
+            lambda: merge_by_key(wh, QUARANTINE, QUARANTINE_SCHEMA, rejects, "landing_day", ["file_name", "line_no"]),
+        ]
+    )
     batch_id = int(_dt.datetime.now(_dt.timezone.utc).timestamp() * 1000)
     wh.append(pending.withColumn("batch_id", F.lit(batch_id)), PROCESSED)
     return count
