@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import shift_day
+from cartwheel.jobs import items as item_jobs
+from cartwheel.jobs import rfm as rfm_jobs
 from cartwheel.jobs.common import BEHAVIOR_LOG, detail, raw_log, warehouse, with_valid
 from cartwheel.operators import daily_metrics as dm
 from cartwheel.operators import quality
@@ -297,6 +299,31 @@ def check_key_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings
 
 
+def _count_of(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql.strip()}))"
+
+
+_TABLE_COUNT_SQL = {
+    "ods_user_behavior_sync": "(SELECT count(*) FROM behavior_log)",
+    "dwd_user_behavior_detail": _count_of(CLEAN_DETAIL_BACKFILL_SQL),
+    "dws_traffic_metrics_daily": _count_of(LIST_LOADED_DAYS_SQL),
+    "dws_funnel_metrics_daily": _count_of(LIST_LOADED_DAYS_SQL),
+    "dws_retention_metrics_daily": _count_of(LIST_LOADED_DAYS_SQL),
+    "dws_repurchase_metrics": _count_of(LIST_LOADED_DAYS_SQL),
+    "dws_user_rfm_segment": _count_of(rfm_jobs.RFM_SEGMENT_HISTORY_SQL),
+    "dws_item_top_metrics_daily": _count_of(item_jobs.ITEM_RANK_HISTORY_SQL),
+    "ads_user_behavior_daily_summary": _count_of(LIST_LOADED_DAYS_SQL),
+    "ads_user_rfm_daily_summary": _count_of(rfm_jobs.RFM_SEGMENT_COUNTS_SQL),
+    "ads_item_top50_daily": _count_of(item_jobs.TOP50_ITEMS_DAILY_SQL),
+}
+
+CHECK_TABLES_NOT_EMPTY_SQL = (
+    "SELECT table_name, row_count, row_count > 0 AS passed FROM (\n"
+    + "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, {sql} AS row_count" for name, sql in _TABLE_COUNT_SQL.items())
+    + "\n)"
+)
+
+
 def check_tables_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality rule: every table built by the backfill must have rows (builds them first)."""
     wh = warehouse(spark, data_dir)

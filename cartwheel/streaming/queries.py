@@ -44,9 +44,12 @@ def _checkpoint(wh: Warehouse, name: str) -> str:
     return f"{wh.root}/_streams/{name}"
 
 
+def _start(writer, wh: Warehouse, name: str):
+    return writer.option("checkpointLocation", _checkpoint(wh, name)).trigger(availableNow=True).start()
+
+
 def _run(writer, wh: Warehouse, name: str) -> None:
-    query = writer.option("checkpointLocation", _checkpoint(wh, name)).trigger(availableNow=True).start()
-    query.awaitTermination()
+    _start(writer, wh, name).awaitTermination()
 
 
 def traffic_by_day(spark: SparkSession, wh: Warehouse, log_path: str) -> DataFrame:
@@ -106,9 +109,16 @@ def landing_ingest(spark: SparkSession, wh: Warehouse, landing_path: str) -> Dat
     first = lines.withWatermark("arrived_at", REDELIVERY_HORIZON).dropDuplicatesWithinWatermark(["file_name", "line_no"])
     parsed = landing.parse_lines(first)
     detail = landing.detail_lines(parsed)
-    _run(detail.writeStream.format("parquet").partitionBy("dt").option("path", wh.path(STREAM_DETAIL_TABLE)).outputMode("append"), wh, "landing_detail")
     rejects = landing.rejected_lines(parsed)
-    _run(rejects.writeStream.format("parquet").option("path", wh.path(STREAM_REJECTS_TABLE)).outputMode("append"), wh, "landing_rejects")
+    detail_sink = detail.writeStream.format("parquet").partitionBy("dt").option("path", wh.path(STREAM_DETAIL_TABLE))
+    reject_sink = rejects.writeStream.format("parquet").option("path", wh.path(STREAM_REJECTS_TABLE))
+    # Two queries over the same source, each with its own checkpoint, run side by side.
+    running = [
+        _start(detail_sink.outputMode("append"), wh, "landing_detail"),
+        _start(reject_sink.outputMode("append"), wh, "landing_rejects"),
+    ]
+    for query in running:
+        query.awaitTermination()
     schema = (
         "file_name string, line_no bigint, user_id bigint, item_id bigint, category_id bigint, "
         "behavior_type string, event_date string, event_hour int, dt string"

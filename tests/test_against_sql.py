@@ -59,6 +59,7 @@ CASES = {
     "daily_run": (layers.daily_run, layers.DAILY_RUN_SQL),
     "check_pv_uv_volatility": (layers.check_pv_uv_volatility, layers.CHECK_PV_UV_VOLATILITY_SQL),
     "check_key_nulls": (layers.check_key_nulls, layers.CHECK_KEY_NULLS_SQL),
+    "check_tables_not_empty": (layers.check_tables_not_empty, layers.CHECK_TABLES_NOT_EMPTY_SQL),
     "expire_partitions": (layers.expire_partitions, layers.EXPIRE_PARTITIONS_SQL),
     "ingest_landing_csv": (landing.ingest_landing_csv, landing.INGEST_LANDING_CSV_SQL),
     "landing_rejects": (landing.landing_rejects, landing.LANDING_REJECTS_SQL),
