@@ -116,11 +116,12 @@ def invalid_event_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_loaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days loaded into the detail table with their row counts (loading it when absent)."""
-    wh = warehouse(spark, data_dir)
-    if not wh.exists(DETAIL.name):
-        backfill.build_detail(wh, raw_log(spark, data_dir))
-    return quality.list_loaded_days(wh.read(DETAIL.name))
+    """Days loaded into the detail table with their row counts.
+
+    The table is (re)loaded from the whole raw log first, an idempotent step,
+    so the list does not depend on which single-day loads ran before.
+    """
+    return quality.list_loaded_days(backfill.build_detail(warehouse(spark, data_dir), raw_log(spark, data_dir)))
 
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
