@@ -133,14 +133,14 @@ def rfm_segment_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buyers per segment per day; writes the segment report."""
-    out = rfm.rfm_segment_counts(rfm.rfm_history(detail(spark, data_dir)))
+    """Buyers per segment per day, counted from purchase spans; writes the segment report."""
+    out = rfm.rfm_segment_counts_from_spans(detail(spark, data_dir))
     return warehouse(spark, data_dir).publish(out, RFM_COUNTS.name, ["dt", "segment_label", "user_cnt"])
 
 
 def rfm_segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard feed: each segment's share of the day's buyers."""
-    return rfm.rfm_segment_share(rfm.rfm_segment_counts(rfm.rfm_history(detail(spark, data_dir))))
+    return rfm.rfm_segment_share(rfm.rfm_segment_counts_from_spans(detail(spark, data_dir)))
 
 
 def rfm_priority_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,11 @@ from cartwheel.functions import BUY, dt_to_date, safe_ratio
 from cartwheel.functions.segments import (
     DEFAULT_FREQUENCY,
     DEFAULT_RECENCY_DAYS,
+    DEVELOP,
+    HIGH_VALUE,
+    KEEP,
+    ORDINARY,
+    SEGMENT_LABELS,
     segment_label,
     segment_rank,
 )
@@ -196,3 +201,68 @@ def repurchase_intervals(detail: DataFrame) -> DataFrame:
     return per_user.groupBy("gap_days").agg(
         F.sum("_n").cast("long").alias("day_pairs"), F.count(F.lit(1)).cast("long").alias("buyers")
     ).select(F.col("gap_days").cast("int").alias("gap_days"), "day_pairs", "buyers")
+
+
+def rfm_segment_counts_from_spans(
+    detail: DataFrame,
+    recency_days: int = DEFAULT_RECENCY_DAYS,
+    frequency: int = DEFAULT_FREQUENCY,
+) -> DataFrame:
+    """:func:`rfm_segment_counts` of :func:`rfm_history` without building the history.
+
+    Between one purchase day ``b`` and the user's next one ``n``, the user's
+    frequency is fixed, so the segment is the "recent" one on days ``b`` to
+    ``b + recency_days`` and the "lapsed" one after that. Each such run adds
+    +1 on its first calendar day and -1 after its last; a running sum of these
+    steps per segment, read on the days that have activity, counts the
+    buyers in each segment. The work grows with purchase days, not with
+    buyers x days, and the running sums run over one small table per segment.
+    """
+    w = Window.partitionBy("user_id").orderBy("_b")
+    spans = (
+        buy_days(detail)
+        .select("user_id", F.unix_date(dt_to_date("dt")).alias("_b"), "n_buys")
+        .withColumn("_f", F.sum("n_buys").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_n", F.lead("_b").over(w))
+    )
+    frequent = F.col("_f") >= frequency
+    recent_label = F.when(frequent, F.lit(HIGH_VALUE)).otherwise(F.lit(DEVELOP))
+    lapsed_label = F.when(frequent, F.lit(KEEP)).otherwise(F.lit(ORDINARY))
+    lapse_day = F.col("_b") + (recency_days + 1)
+    recent_end = F.when(F.col("_n").isNull(), lapse_day).otherwise(F.least(lapse_day, F.col("_n")))
+    lapses = F.col("_n").isNull() | (F.col("_n") > lapse_day)
+
+    def step(label, day, delta, keep):
+        return F.struct(label.alias("label"), day.alias("day"), F.lit(delta).alias("delta"), keep.alias("keep"))
+
+    steps = spans.select(
+        F.explode(
+            F.array(
+                step(recent_label, F.col("_b"), 1, F.lit(True)),
+                step(recent_label, recent_end, -1, F.lit(True)),
+                step(lapsed_label, lapse_day, 1, lapses),
+                step(lapsed_label, F.col("_n"), -1, lapses & F.col("_n").isNotNull()),
+            )
+        ).alias("_s")
+    ).where("_s.keep")
+    deltas = steps.groupBy(F.col("_s.label").alias("segment_label"), F.col("_s.day").alias("_day")).agg(
+        F.sum("_s.delta").alias("_delta"), F.lit(0).alias("_seen")
+    )
+    observed = detail.select("dt").distinct().select(
+        F.explode(F.array(*[F.lit(x) for x in SEGMENT_LABELS])).alias("segment_label"),
+        F.unix_date(dt_to_date("dt")).alias("_day"),
+        F.lit(0).cast("long").alias("_delta"),
+        F.lit(1).alias("_seen"),
+    )
+    merged = deltas.unionByName(observed).groupBy("segment_label", "_day").agg(
+        F.sum("_delta").alias("_delta"), F.max("_seen").alias("_seen")
+    )
+    running = F.sum("_delta").over(
+        Window.partitionBy("segment_label").orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    counted = merged.select("segment_label", "_day", "_seen", running.alias("user_cnt"))
+    return counted.where((F.col("_seen") == 1) & (F.col("user_cnt") > 0)).select(
+        F.date_format(F.date_from_unix_date("_day"), "yyyy-MM-dd").alias("dt"),
+        "segment_label",
+        F.col("user_cnt").cast("long").alias("user_cnt"),
+    )

@@ -121,6 +121,11 @@ def test_rfm_history_and_snapshot(detail):
     assert got[("2017-12-26", 3)] == (31, 1, "一般客户")
     snap = {r["user_id"]: (r["r_value"], r["f_value"]) for r in rfm.rfm_snapshot(d, "2017-12-26").collect()}
     assert snap == {1: (31, 5), 2: (28, 2), 3: (31, 1)}
+    counts = rfm.rfm_segment_counts(hist)
+    spans = rfm.rfm_segment_counts_from_spans(d)
+    assert counts.exceptAll(spans).count() == 0 and spans.exceptAll(counts).count() == 0
+    last = {r["segment_label"]: r["user_cnt"] for r in spans.where("dt = '2017-12-26'").collect()}
+    assert last == {"重要保持客户": 1, "重要发展客户": 1, "一般客户": 1}
 
 
 def test_item_ranks_with_ties_and_placeholders(detail):

@@ -107,3 +107,9 @@ def test_dashboard_feeds(activity, detail):
     assert feeds["retention_curve"].count() == 3 * days
     assert feeds["pv_uv_trend"].count() == days
     assert quality.preview(feeds["top_items"], 5).count() == 5
+
+
+def test_segment_counts_from_spans_equal_counts_of_history(detail):
+    from_history = rfm.rfm_segment_counts(rfm.rfm_history(detail))
+    from_spans = rfm.rfm_segment_counts_from_spans(detail)
+    assert from_history.exceptAll(from_spans).count() == 0 and from_spans.exceptAll(from_history).count() == 0
