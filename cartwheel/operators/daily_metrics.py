@@ -229,28 +229,84 @@ def daily_summary_single_pass(
     return agg.select("dt", *_traffic_cols(), *_funnel_cols(), *_retention_cols(offsets), *_repurchase_cols())
 
 
+def _running_counts_on_days(steps: DataFrame, days: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Per day of ``days`` (column ``_day``), the running sum of each metric's +1/-1 steps.
+
+    ``steps`` has columns ``_metric``, ``_day`` and ``_delta``. Steps are summed
+    per (metric, day) first, so the running sums go over one small table per
+    metric (at most one row per calendar day that starts or ends a run).
+    """
+    per_day = steps.groupBy("_metric", "_day").agg(F.sum("_delta").alias("_delta"), F.lit(0).alias("_seen"))
+    markers = days.select(
+        F.explode(F.array(*[F.lit(m) for m in metrics])).alias("_metric"),
+        "_day",
+        F.lit(0).cast("long").alias("_delta"),
+        F.lit(1).alias("_seen"),
+    )
+    merged = per_day.unionByName(markers).groupBy("_metric", "_day").agg(
+        F.sum("_delta").alias("_delta"), F.max("_seen").alias("_seen")
+    )
+    running = F.sum("_delta").over(Window.partitionBy("_metric").orderBy("_day").rowsBetween(Window.unboundedPreceding, 0))
+    read = merged.select("_metric", "_day", "_seen", running.alias("_value")).where(F.col("_seen") == 1)
+    return read.groupBy("_day").pivot("_metric", list(metrics)).agg(F.first("_value"))
+
+
+def _step(metric: str, day, delta: int, keep=None):
+    return F.struct(
+        F.lit(metric).alias("_metric"),
+        day.alias("_day"),
+        F.lit(delta).cast("long").alias("_delta"),
+        (F.lit(True) if keep is None else keep).alias("_keep"),
+    )
+
+
+def _explode_steps(df: DataFrame, *steps) -> DataFrame:
+    return df.select(F.explode(F.array(*steps)).alias("_s")).where("_s._keep").select("_s._metric", "_s._day", "_s._delta")
+
+
 def repurchase_all_buyers(detail: DataFrame, days: int = DEFAULT_REPURCHASE_DAYS) -> DataFrame:
     """Rolling repurchase over every buyer of the window, active on the day or not.
 
-    Each (user, purchase day) is spread over the ``days`` window ends it
-    belongs to, summed per (user, window end), and counted per window end.
-    Only window ends that are days with activity are reported.
+    A user's purchases over the trailing ``days`` change only on a purchase
+    day ``b`` (up by its purchases) and on ``b + days`` (down again). Per
+    user, the running total between change points gives runs of days with at
+    least one and at least two purchases in the window; each run adds a
+    +1/-1 step, and running sums of the steps over the days give the counts.
+    Work grows with purchase days, not with purchase days x window length.
+    Only days with activity are reported.
     """
-    buys = (
-        detail.where(F.col("behavior_type") == BUY)
-        .groupBy("user_id", "dt")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("user_id", "n", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_k"), "dt")
-        .select("user_id", "n", F.date_format(F.date_add(F.to_date("dt"), F.col("_k")), "yyyy-MM-dd").alias("dt"))
+    buys = detail.where(F.col("behavior_type") == BUY).groupBy("user_id", "dt").agg(F.count(F.lit(1)).alias("n"))
+    changes = (
+        buys.select("user_id", "n", unix_day("dt").alias("_b"))
+        .select(
+            "user_id",
+            F.explode(
+                F.array(
+                    F.struct(F.col("_b").alias("_day"), F.col("n").alias("_d")),
+                    F.struct((F.col("_b") + days).alias("_day"), (-F.col("n")).alias("_d")),
+                )
+            ).alias("_c"),
+        )
+        .groupBy("user_id", F.col("_c._day").alias("_day"))
+        .agg(F.sum("_c._d").alias("_d"))
     )
-    per_user = buys.groupBy("dt", "user_id").agg(F.sum("n").alias("window_buys"))
-    per_day = per_user.groupBy("dt").agg(
-        count_where(F.col("window_buys") >= 1).alias("buy_user_uv"),
-        count_where(F.col("window_buys") >= 2).alias("repurchase_user_uv"),
+    w = Window.partitionBy("user_id").orderBy("_day")
+    runs = changes.select(
+        "_day",
+        F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_total"),
+        F.lead("_day").over(w).alias("_next"),
+    ).where(F.col("_next").isNotNull())
+    steps = _explode_steps(
+        runs,
+        _step("buy_user_uv", F.col("_day"), 1, F.col("_total") >= 1),
+        _step("buy_user_uv", F.col("_next"), -1, F.col("_total") >= 1),
+        _step("repurchase_user_uv", F.col("_day"), 1, F.col("_total") >= 2),
+        _step("repurchase_user_uv", F.col("_next"), -1, F.col("_total") >= 2),
     )
-    days_seen = detail.select("dt").distinct()
-    joined = days_seen.join(per_day, "dt", "left")
-    return joined.select(
+    seen = detail.select("dt").distinct().select("dt", unix_day("dt").alias("_day"))
+    counts = _running_counts_on_days(steps, seen, ["buy_user_uv", "repurchase_user_uv"])
+    out = seen.join(counts, "_day")
+    return out.select(
         "dt",
         F.coalesce("buy_user_uv", F.lit(0)).cast("long").alias("buy_user_uv"),
         F.coalesce("repurchase_user_uv", F.lit(0)).cast("long").alias("repurchase_user_uv"),
@@ -261,33 +317,37 @@ def repurchase_all_buyers(detail: DataFrame, days: int = DEFAULT_REPURCHASE_DAYS
 def rolling_active_users(activity: DataFrame, short_days: int = 7, long_days: int = 30) -> DataFrame:
     """Daily, weekly and monthly active users per day, and DAU/MAU stickiness.
 
-    Each user-day marks the next ``short_days`` / ``long_days`` days (itself
-    included) as covered; a user is counted once per covered day.
+    A user active on day ``d`` and next on day ``n`` is counted on the days
+    ``d`` to ``min(d + k - 1, n - 1)`` of a ``k``-day window; each such run
+    adds a +1/-1 step and running sums over the days give the counts, so the
+    work grows with user-days, not with user-days x window length.
     """
-    user_days = activity.select("user_id", "dt").withColumn("_day", unix_day("dt"))
-    # For each user-day, the gap to the user's next active day bounds how far
-    # this day's coverage reaches before the next day takes over, so each
-    # (user, covered day) is produced exactly once.
     w = Window.partitionBy("user_id").orderBy("_day")
-    spans = user_days.withColumn("_next", F.lead("_day").over(w)).withColumn(
-        "_reach", F.least(F.coalesce(F.col("_next") - F.col("_day"), F.lit(long_days)), F.lit(long_days))
-    )
-    covered = spans.select(
-        "user_id", "_day", F.explode(F.sequence(F.lit(0), F.col("_reach") - 1)).alias("_k")
-    ).select(
-        "user_id",
-        (F.col("_day") + F.col("_k")).alias("_cover_day"),
-        # Days since the user's latest activity on or before the covered day.
-        F.col("_k").alias("_age"),
+    spans = activity.select("user_id", unix_day("dt").alias("_day")).withColumn("_next", F.lead("_day").over(w))
+
+    def run_end(k):
+        reach = F.col("_day") + k
+        return F.when(F.col("_next").isNull(), reach).otherwise(F.least(reach, F.col("_next")))
+
+    steps = _explode_steps(
+        spans,
+        _step("dau", F.col("_day"), 1),
+        _step("dau", F.col("_day") + 1, -1),
+        _step("wau", F.col("_day"), 1),
+        _step("wau", run_end(short_days), -1),
+        _step("mau", F.col("_day"), 1),
+        _step("mau", run_end(long_days), -1),
     )
-    per_day = covered.groupBy("_cover_day").agg(
-        count_where(F.col("_age") == 0).alias("dau"),
-        count_where(F.col("_age") < short_days).alias("wau"),
-        F.count(F.lit(1)).cast("long").alias("mau"),
+    seen = activity.select("dt").distinct().select("dt", unix_day("dt").alias("_day"))
+    counts = _running_counts_on_days(steps, seen, ["dau", "wau", "mau"])
+    out = seen.join(counts, "_day")
+    return out.select(
+        "dt",
+        F.col("dau").cast("long").alias("dau"),
+        F.col("wau").cast("long").alias("wau"),
+        F.col("mau").cast("long").alias("mau"),
+        safe_ratio(F.col("dau"), F.col("mau")).alias("stickiness"),
     )
-    days_seen = activity.select("dt").distinct().withColumn("_cover_day", unix_day("dt"))
-    out = days_seen.join(per_day, "_cover_day", "inner")
-    return out.select("dt", "dau", "wau", "mau", safe_ratio(F.col("dau"), F.col("mau")).alias("stickiness"))
 
 
 def new_user_cohort_retention(activity: DataFrame, offsets: Sequence[int] = DEFAULT_OFFSETS) -> DataFrame:
