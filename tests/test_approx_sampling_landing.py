@@ -136,3 +136,19 @@ def test_range_selection_equals_ordered_limit(spark, medium_dir, monkeypatch):
     monkeypatch.setattr(sampling, "ORDERED_LIMIT_MAX", 0)
     ranged = sampling.sample_exact(raw, 20000, 5).collect()
     assert sorted(map(tuple, ordered), key=repr) == sorted(map(tuple, ranged), key=repr)
+
+
+def test_headerless_csv_reads_with_the_fixed_schema(spark, tmp_path):
+    from cartwheel.operators.clean import clean_events
+    from cartwheel.schemas import RAW_SCHEMA
+    from cartwheel.sources.raw_log import ingest_csv
+
+    # Lines made up for the test; the second has a non-numeric item id.
+    path = tmp_path / "log.csv"
+    path.write_text("1,10,100,pv,1511568000\n2,abc,100,buy,1511568000\n3,30,,fav,1511654400\n", encoding="utf-8")
+    df = ingest_csv(spark, str(path))
+    assert df.schema == RAW_SCHEMA
+    rows = sorted(df.collect(), key=lambda r: r["user_id"])
+    assert rows[1]["item_id"] is None and rows[2]["category_id"] is None
+    cleaned = clean_events(df).collect()
+    assert sorted((r["user_id"], r["dt"]) for r in cleaned) == [(1, "2017-11-25"), (3, "2017-11-26")]
