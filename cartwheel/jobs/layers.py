@@ -287,7 +287,7 @@ FROM j
 def check_pv_uv_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality rule: days whose PV or UV moved more than 50% from the previous day fail."""
     traffic = dm.traffic_metrics(dm.user_day_activity(detail(spark, data_dir)))
-    findings = quality.check_volatility(traffic, 0.5)
+    findings = _materialised(spark, data_dir, quality.check_volatility(traffic, 0.5))
     quality.raise_on_failure(findings, "check_pv_uv_volatility", "dt")
     return findings
 
@@ -295,7 +295,7 @@ def check_pv_uv_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_key_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality rule: the raw log's key columns must have no nulls."""
     raw = raw_log(spark, data_dir)
-    findings = quality.check_not_null(raw, raw.columns)
+    findings = _materialised(spark, data_dir, quality.check_not_null(raw, raw.columns))
     quality.raise_on_failure(findings, "check_key_nulls", "column_name")
     return findings
 
@@ -332,11 +332,17 @@ def check_tables_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill.run_backfill(wh, raw)
     tables = {RAW.name: raw}
     tables.update({t.name: wh.read(t.name) for t in WAREHOUSE_TABLES if t is not RAW})
-    findings = quality.check_not_empty(tables)
+    findings = _materialised(spark, data_dir, quality.check_not_empty(tables))
     quality.raise_on_failure(findings, "check_tables_not_empty", "table_name")
     return findings
 
 
+def _materialised(spark: SparkSession, data_dir: str, findings: DataFrame) -> DataFrame:
+    """Findings computed once: the alert and the returned table both read the checkpoint."""
+    warehouse(spark, data_dir).checkpoint_dir()
+    return findings.checkpoint()
+
+
 # -- upkeep ---------------------------------------------------------------------
 
 

@@ -44,14 +44,16 @@ def association_rules(
     kept when 1 + (keys with a larger n) <= ``top_n``; both directions of a
     pair appear.
     """
-    b = baskets(detail, key)
+    # The baskets feed the user count, the key counts and both pair sides:
+    # materialise them once instead of re-deriving them from the log each time.
+    ensure_checkpoint_dir(detail.sparkSession, warehouse_root(detail.sparkSession))
+    b = baskets(detail, key).checkpoint()
     n_key = b.groupBy(key).agg(F.count(F.lit(1)).cast("long").alias("n"))
     n_users = b.select("user_id").distinct().count()
     kept = rank_by_count(n_key.withColumn("_all", F.lit(0)), ["_all"], "n", "_rank", top_n).select(key, "n")
     # The kept keys are about top_n rows (more only with ties at the cut);
     # materialise them once, and broadcast them when the count proves them
     # small, so pruning never shuffles purchases by a popular key.
-    ensure_checkpoint_dir(b.sparkSession, warehouse_root(b.sparkSession))
     kept = kept.checkpoint()
     small = kept.count() <= BROADCAST_MAX_KEYS
     keys = F.broadcast(kept.select(key)) if small else kept.select(key)
@@ -90,7 +92,8 @@ def frequent_itemsets(detail: DataFrame, min_support: float = 0.001, max_size: i
     item groups, and each group grows its own FP-tree, so no basket's item
     pairs are enumerated.
     """
-    b = baskets(detail, "item_id")
+    ensure_checkpoint_dir(detail.sparkSession, warehouse_root(detail.sparkSession))
+    b = baskets(detail, "item_id").checkpoint()
     n_users = b.select("user_id").distinct().count()
     schema = "items array<bigint>, set_size int, buyers bigint, support double"
     if n_users == 0:
