@@ -51,3 +51,19 @@ def test_retention_and_repurchase_share_one_window_pass(spark, small_dir):
     framed = dm.with_user_frames(dm.user_day_activity(common.detail(spark, small_dir)))
     logical = framed._jdf.queryExecution().optimizedPlan().toString()
     assert logical.count("Window [") == 1
+
+
+def test_best_seller_pruning_is_a_broadcast_semi_join(spark, small_dir):
+    df = items.co_purchase_rules(spark, small_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi, BuildRight" in plan
+    assert "SortMergeJoin [item_id], [item_id], LeftSemi" not in plan
+
+
+def test_rolling_counts_do_not_expand_rows_per_window_day(spark, small_dir):
+    from cartwheel.operators import daily_metrics as dm
+
+    activity = dm.user_day_activity(common.detail(spark, small_dir))
+    plan = dm.rolling_active_users(activity)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sequence(" not in plan
