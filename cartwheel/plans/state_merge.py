@@ -51,6 +51,9 @@ def merge_buyer_state(wh: Warehouse, detail: DataFrame, table: str = STATE_TABLE
     merged_days = [r[0] for r in state.where(F.col("merged_dt").isNotNull()).select("merged_dt").collect()]
     fresh = detail.where(~F.col("dt").isin(merged_days)) if merged_days else detail
     new_days = fresh.select("dt").distinct()
+    if version > 0 and new_days.limit(1).count() == 0:
+        # Nothing to merge: the current version stays as it is.
+        return state
     delta = (
         fresh.where(F.col("behavior_type") == BUY)
         .groupBy("user_id")
