@@ -107,3 +107,17 @@ def test_expiry_drops_old_partitions_from_the_catalog(spark, small_dir, fresh_wa
     assert not (left & expired)
     detail_days = set(list_partitions(spark, f"{db}.dwd_user_behavior_detail"))
     assert expired <= detail_days
+
+
+def test_warehouse_tables_are_created_idempotently_and_described(spark, small_dir, fresh_warehouse):
+    first = layers.create_warehouse_tables(spark, small_dir)
+    again = layers.create_warehouse_tables(spark, small_dir)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    rows = first.collect()
+    tables = {r["table_name"] for r in rows}
+    assert len(tables) == 11 and "ods_user_behavior_sync" in tables
+    partitioned = {r["table_name"] for r in rows if r["column_name"] == "dt" and r["is_partition"]}
+    assert partitioned == tables - {"ods_user_behavior_sync"}
+    assert all(r["comment"] for r in rows) and all(r["table_comment"] for r in rows)
+    detail_types = {r["column_name"]: r["data_type"] for r in rows if r["table_name"] == "dwd_user_behavior_detail"}
+    assert detail_types["event_hour"] == "int" and detail_types["user_id"] == "bigint"
