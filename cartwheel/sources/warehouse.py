@@ -124,9 +124,6 @@ class Warehouse:
         day_rows = df.where(F.col(partition_col) == F.lit(dt)).drop(partition_col)
         day_rows.write.mode("overwrite").parquet(f"{self.path(table)}/{partition_col}={dt}")
 
-    def overwrite_whole(self, df: DataFrame, table: str) -> None:
-        df.write.mode("overwrite").parquet(self.path(table))
-
     def append(self, df: DataFrame, table: str, partition_col: str | None = None) -> None:
         writer = df.write.mode("append")
         if partition_col:
