@@ -54,6 +54,9 @@ def upsert_batches(wh: Warehouse, table: str, schema: str, keys: Sequence[str],
     """A ``foreachBatch`` function that upserts each micro-batch into ``table``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(wh, table, schema, batch, keys, partition_col)
+        # The upsert runs two actions on the batch (touched partitions, then the
+        # merge); checkpointing it first computes the micro-batch only once.
+        wh.checkpoint_dir()
+        upsert_by_key(wh, table, schema, batch.checkpoint(), keys, partition_col)
 
     return handle
