@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.sources.warehouse import ensure_checkpoint_dir, warehouse_root
 
-# What separates words: every ASCII character but digits and lower-case letters.
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What separates words, every ASCII character but digits and lower-case letters, where it is not just one space.
+SEPARATORS = r"[\x00-\x1F\x21-\x2F\x3A-\x60\x7B-\x7F][\x00-\x2F\x3A-\x60\x7B-\x7F]*+| [\x00-\x2F\x3A-\x60\x7B-\x7F]++"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
