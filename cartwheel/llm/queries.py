@@ -9,6 +9,7 @@ from cartwheel.llm.common import read_table
 from cartwheel.llm.decontamination import contamination
 from cartwheel.llm.near_duplicates import near_duplicate_classes
 from cartwheel.llm.quality_rules import fit_quality_rules
+from cartwheel.llm.secrets import KINDS, spans_by_document
 
 # A document counts as positive from this score on.
 POSITIVE_SCORE = 0.3
@@ -47,3 +48,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(names.cast("binary"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = spans_by_document(read_table(spark, data_dir, "documents"))
+    names = F.array(*(F.lit(kind) for kind in KINDS))
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ","
+    )
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+    base = F.filter("spans", lambda s: s["kind"] < KINDS.index("random"))
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
