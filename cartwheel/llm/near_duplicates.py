@@ -230,3 +230,24 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         )
         .withColumn("representative", F.col("doc_id").eqNullSafe(F.col("class_id")))
     )
+
+
+def keep_representatives(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` with one row of each class of near duplicates; all columns stay.
+
+    The row with the smallest doc_id stays; of rows that repeat that doc_id,
+    the one with the smallest text key and, if equal, any one. Rows with a
+    null text all stay.
+    """
+    classes = near_duplicate_classes(docs, similarity).where("class_size > 1")
+    copies = (
+        classes.groupBy("doc_id", "class_id")
+        .agg(F.count("*").alias("n"))
+        .select(F.col("doc_id").alias("__doc_id"), F.col("class_id").alias("__class_id"), "n")
+    )
+    dropped = copies.where(~F.col("__doc_id").eqNullSafe(F.col("__class_id"))).select("__doc_id").distinct()
+    left = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("__doc_id")) & F.col("text").isNotNull(), "left_anti")
+    repeated = copies.where("n > 1").select("__doc_id").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("__doc_id"))
+    once = left.join(repeated, same, "left_semi").dropDuplicates(["doc_id"])
+    return left.join(repeated, same, "left_anti").unionByName(once)

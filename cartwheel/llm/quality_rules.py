@@ -108,11 +108,9 @@ class QualityRules:
                 rule_column(tuple(Condition(f"__stat_{c.statistic}", c.above, c.threshold) for c in rule)),
                 F.lit(weight),
             ).otherwise(F.lit(0.0))
-        return (
-            docs.withColumns(own)
-            .withColumn(score, 1.0 / (1.0 + F.exp(-total)))
-            .drop(*own)
-        )
+        # A generated row keeps filters on the score from repeating the statistics for every rule.
+        once = F.inline(F.array(F.struct(*(v.alias(k) for k, v in own.items()))))
+        return docs.select("*", once).withColumn(score, 1.0 / (1.0 + F.exp(-total))).drop(*own)
 
     def __str__(self) -> str:
         lines = [f"{w:+.3f}  {' and '.join(map(str, r))}" for r, w in self.weights]

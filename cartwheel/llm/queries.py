@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import read_table
 from cartwheel.llm.decontamination import contamination
 from cartwheel.llm.near_duplicates import near_duplicate_classes
+from cartwheel.llm.packing import pack_sequences, token_pieces
 from cartwheel.llm.quality_rules import fit_quality_rules
 from cartwheel.llm.secrets import KINDS, spans_by_document
+from cartwheel.llm.toxicity import fit_toxicity, score_toxicity
+from cartwheel.llm.vector_search import nearest_neighbours
 
 # A document counts as positive from this score on.
 POSITIVE_SCORE = 0.3
@@ -65,3 +70,30 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's pieces in training sequences of 2048 tokens."""
+    return pack_sequences(token_pieces(read_table(spark, data_dir, "documents"), tokenizer_file()))
+
+
+def tokenizer_file() -> str:
+    """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from labels outside fold 2 of 4."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels"), keep=fold("doc_id", 4) != 2)
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= POSITIVE_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best partners of every twentieth vector by inner product."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), every=20)
