@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.common import read_table
 from cartwheel.llm.decontamination import contamination
+from cartwheel.llm.licenses import license_notices
 from cartwheel.llm.near_duplicates import near_duplicate_classes
 from cartwheel.llm.packing import pack_sequences, token_pieces
+from cartwheel.llm.page_text import main_text
 from cartwheel.llm.quality_rules import fit_quality_rules
 from cartwheel.llm.secrets import KINDS, spans_by_document
 from cartwheel.llm.toxicity import fit_toxicity, score_toxicity
@@ -97,3 +99,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best partners of every twentieth vector by inner product."""
     return nearest_neighbours(read_table(spark, data_dir, "embeddings"), every=20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents, with the wording that differs from the known one."""
+    return license_notices(read_table(spark, data_dir, "documents")).drop("text_key")
