@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.clean import clean_events
 from cartwheel.sources.raw_log import read_behavior_log, table_path
-from cartwheel.sources.warehouse import Warehouse
+from cartwheel.sources.warehouse import WAREHOUSE_CONF, Warehouse
 
 BEHAVIOR_LOG = "behavior_log"
 LANDING_LINES = "landing_lines"
@@ -29,8 +29,17 @@ def detail(spark: SparkSession, data_dir: str, start: str | None = None, end: st
     return clean_events(raw_log(spark, data_dir), start, end)
 
 
-def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Warehouse.for_source(spark, data_dir)
+def warehouse(spark: SparkSession, data_dir: str, job: str = "") -> Warehouse:
+    """The warehouse that ``job`` writes to.
+
+    A session that names a warehouse has one for all jobs, which then build on
+    each other's tables. Otherwise every job has a folder of its own, so that
+    no job replaces files that another one's result still has to read.
+    """
+    shared = Warehouse.for_source(spark, data_dir)
+    if not job or spark.conf.get(WAREHOUSE_CONF, None):
+        return shared
+    return Warehouse(spark, f"{shared.root}/{job}")
 
 
 # Valid events with their UTC day and hour, for the DuckDB statements that

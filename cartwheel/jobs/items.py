@@ -153,13 +153,13 @@ CATEGORY_CO_PURCHASE_RULES_SQL = _rules_sql("category_id", "category_a", "catego
 def item_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily best-seller ranking with a placeholder row for days without sales; writes the item table."""
     out = items.item_rank_history(detail(spark, data_dir))
-    return warehouse(spark, data_dir).publish(out, ITEM_RANK.name, items.ITEM_RANK_COLUMNS)
+    return warehouse(spark, data_dir, "item_rank_history").publish(out, ITEM_RANK.name, items.ITEM_RANK_COLUMNS)
 
 
 def item_rank_for_day(spark: SparkSession, data_dir: str, dt: str) -> DataFrame:
     """One day's ranking, no placeholder; overwrites the item partition of that day."""
     out = items.item_rank(detail(spark, data_dir, dt, dt))
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, "item_rank_for_day")
     wh.overwrite_partition(out, ITEM_RANK.name, dt)
     return wh.read(ITEM_RANK.name, dt, dt).select(*items.ITEM_RANK_COLUMNS)
 
@@ -172,7 +172,7 @@ def item_rank_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def top50_items_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily top-50 best sellers, ties kept; writes the top-50 report."""
     out = items.item_rank(detail(spark, data_dir), max_rank=50)
-    return warehouse(spark, data_dir).publish(out, TOP_ITEMS.name, items.ITEM_RANK_COLUMNS)
+    return warehouse(spark, data_dir, "top50_items_daily").publish(out, TOP_ITEMS.name, items.ITEM_RANK_COLUMNS)
 
 
 def top_items_by_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

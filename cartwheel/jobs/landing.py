@@ -122,7 +122,7 @@ def ingest_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     The raw table and the quarantine are merged by (file_name, line_no), so a
     rerun or a redelivered file adds no duplicate line.
     """
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, "ingest_landing_csv")
     wh.checkpoint_dir()
     parsed = landing.parsed_landing(landing_lines(spark, data_dir)).checkpoint()
     raw_rows = landing.accepted_rows(parsed).withColumn("landing_day", landing.landing_day(F.col("file_name")))
@@ -142,7 +142,7 @@ def ingest_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines that cannot be parsed, with the reason; written to the quarantine folder."""
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, "landing_rejects")
     rejects = landing.rejected_lines(landing.parsed_landing(landing_lines(spark, data_dir)))
     tagged = rejects.withColumn("landing_day", landing.landing_day(F.col("file_name")))
     merge_by_key(wh, QUARANTINE, QUARANTINE_SCHEMA, tagged, "landing_day", ["file_name", "line_no"])
@@ -161,4 +161,4 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_to_detail_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landing deliveries into the detail table in arrival-ordered batches, once per line."""
-    return run_incremental(warehouse(spark, data_dir), landing_lines(spark, data_dir), INCREMENTAL_BATCHES)
+    return run_incremental(warehouse(spark, data_dir, "landing_to_detail_incremental"), landing_lines(spark, data_dir), INCREMENTAL_BATCHES)

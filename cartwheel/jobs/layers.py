@@ -95,12 +95,12 @@ SELECT DISTINCT dt, CAST(dt AS DATE) < DATE '{EXPIRY_AS_OF}' - INTERVAL {EXPIRY_
 
 def clean_detail_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the whole raw log into the day-partitioned detail table (no deduplication)."""
-    return backfill.build_detail(warehouse(spark, data_dir), raw_log(spark, data_dir))
+    return backfill.build_detail(warehouse(spark, data_dir, "clean_detail_backfill"), raw_log(spark, data_dir))
 
 
 def clean_detail_day(spark: SparkSession, data_dir: str, dt: str) -> DataFrame:
     """Clean one day into exactly its detail partition, scanning only that day's epoch range."""
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, "clean_detail_day")
     daily.load_detail_day(wh, raw_log(spark, data_dir), dt)
     return wh.read(DETAIL.name, dt, dt).select(*DETAIL_COLUMNS)
 
@@ -121,7 +121,7 @@ def list_loaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
     The table is (re)loaded from the whole raw log first, an idempotent step,
     so the list does not depend on which single-day loads ran before.
     """
-    return quality.list_loaded_days(backfill.build_detail(warehouse(spark, data_dir), raw_log(spark, data_dir)))
+    return quality.list_loaded_days(backfill.build_detail(warehouse(spark, data_dir, "list_loaded_days"), raw_log(spark, data_dir)))
 
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,13 +225,13 @@ DAILY_RUN_SQL = _bounded(
 def daily_summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide daily report over the whole log; writes the summary table."""
     out = dm.daily_summary_single_pass(dm.user_day_activity(detail(spark, data_dir)))
-    return warehouse(spark, data_dir).publish(out, SUMMARY.name, dm.SUMMARY_COLUMNS)
+    return warehouse(spark, data_dir, "daily_summary_backfill").publish(out, SUMMARY.name, dm.SUMMARY_COLUMNS)
 
 
 def _summary_day(spark: SparkSession, data_dir: str, dt: str, with_retention: bool) -> DataFrame:
     first, last = daily.summary_days(dt, with_retention)
     out = daily.summary_for_day(detail(spark, data_dir, first, last), dt, with_retention)
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, "summary_day")
     wh.overwrite_partition(out, SUMMARY.name, dt)
     return wh.read(SUMMARY.name, dt, dt).select(*dm.SUMMARY_COLUMNS)
 
@@ -248,13 +248,13 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, build the six metric tables and three reports in order; return the wide report."""
-    return backfill.run_backfill(warehouse(spark, data_dir), raw_log(spark, data_dir))
+    return backfill.run_backfill(warehouse(spark, data_dir, "backfill_all_layers"), raw_log(spark, data_dir))
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The T+1 run of the run day: its provisional row and the restated row of a week earlier."""
     raw = raw_log(spark, data_dir).where(F.col("timestamp") < F.lit(_day_end_epoch(RUN_DAY)))
-    return daily.run_daily(warehouse(spark, data_dir), raw, RUN_DAY)
+    return daily.run_daily(warehouse(spark, data_dir, "daily_run"), raw, RUN_DAY)
 
 
 def _day_end_epoch(dt: str) -> int:
@@ -327,7 +327,7 @@ CHECK_TABLES_NOT_EMPTY_SQL = (
 
 def check_tables_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality rule: every table built by the backfill must have rows (builds them first)."""
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, "check_tables_not_empty")
     raw = raw_log(spark, data_dir)
     backfill.run_backfill(wh, raw)
     tables = {RAW.name: raw}
@@ -339,7 +339,7 @@ def check_tables_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _materialised(spark: SparkSession, data_dir: str, findings: DataFrame) -> DataFrame:
     """Findings computed once: the alert and the returned table both read the checkpoint."""
-    warehouse(spark, data_dir).checkpoint_dir()
+    warehouse(spark, data_dir, "materialised").checkpoint_dir()
     return findings.checkpoint()
 
 
@@ -348,14 +348,14 @@ def _materialised(spark: SparkSession, data_dir: str, findings: DataFrame) -> Da
 
 def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the eleven typed, commented, dt-partitioned tables (idempotent) and describe them."""
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, "create_warehouse_tables")
     database = register_tables(wh)
     return describe_tables(spark, database)
 
 
 def expire_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the 30-day lifetime as of the run date to the metric and report tables."""
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, "expire_partitions")
     days = clean_events(raw_log(spark, data_dir)).select("dt").distinct()
     plan = quality.expiry_plan(days, EXPIRY_AS_OF, EXPIRY_DAYS)
     drop_expired(wh, EXPIRY_AS_OF, EXPIRY_DAYS)
@@ -364,7 +364,7 @@ def expire_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact-size seeded sample of raw rows, exported as CSV with a header."""
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, "sample_behavior_log")
     sample = sample_exact(raw_log(spark, data_dir), SAMPLE_SIZE, SAMPLE_SEED, wh)
     export_sample(sample, f"{wh.root}/exports/sample_behavior_log", forbidden=[table_path(data_dir, BEHAVIOR_LOG)])
     return sample

@@ -46,7 +46,7 @@ FROM ud GROUP BY dt
 def traffic_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily PV, UV, visit depth and bounce rate over the whole log; writes the traffic table."""
     out = dm.traffic_metrics(dm.user_day_activity(detail(spark, data_dir)))
-    return warehouse(spark, data_dir).publish(out, TRAFFIC.name, dm.TRAFFIC_COLUMNS)
+    return warehouse(spark, data_dir, "traffic_metrics_daily").publish(out, TRAFFIC.name, dm.TRAFFIC_COLUMNS)
 
 
 STRICT_BOUNCE_RATE_SQL = with_valid("""
@@ -174,9 +174,9 @@ FROM steps
 
 DASHBOARD_FUNNEL_PERCENT_SQL = with_valid(_FUNNEL_FLAGS + """
 SELECT dt, pv_uv, fav_cart_uv, buy_uv,
-       round(coalesce(fav_cart_uv / nullif(pv_uv, 0), 0.0) * 100, 2) AS pv_2_fav_cart_pct,
-       round(coalesce(buy_uv / nullif(fav_cart_uv, 0), 0.0) * 100, 2) AS fav_cart_2_buy_pct,
-       round(coalesce(buy_uv / nullif(pv_uv, 0), 0.0) * 100, 2) AS overall_pct
+       round(coalesce(100.0::DOUBLE * fav_cart_uv / nullif(pv_uv, 0), 0.0), 2) AS pv_2_fav_cart_pct,
+       round(coalesce(100.0::DOUBLE * buy_uv / nullif(fav_cart_uv, 0), 0.0), 2) AS fav_cart_2_buy_pct,
+       round(coalesce(100.0::DOUBLE * buy_uv / nullif(pv_uv, 0), 0.0), 2) AS overall_pct
 FROM steps
 """)
 
@@ -184,7 +184,7 @@ FROM steps
 def funnel_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily nested funnel and its step rates; writes the funnel table."""
     out = dm.funnel_metrics(dm.user_day_activity(detail(spark, data_dir)))
-    return warehouse(spark, data_dir).publish(out, FUNNEL.name, dm.FUNNEL_COLUMNS)
+    return warehouse(spark, data_dir, "funnel_metrics_daily").publish(out, FUNNEL.name, dm.FUNNEL_COLUMNS)
 
 
 def dashboard_funnel_percent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +233,7 @@ GROUP BY a.dt
 def retention_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each day's users active again 1, 3 and 7 days later; writes the retention table."""
     out = dm.retention_metrics(dm.user_day_activity(detail(spark, data_dir)))
-    return warehouse(spark, data_dir).publish(out, RETENTION.name, dm.RETENTION_COLUMNS)
+    return warehouse(spark, data_dir, "retention_metrics_daily").publish(out, RETENTION.name, dm.RETENTION_COLUMNS)
 
 
 RESTATED_DAY = "2026-09-20"
@@ -258,7 +258,7 @@ def restate_retention(spark: SparkSession, data_dir: str, dt: str) -> DataFrame:
     """Retention of base day ``dt`` from days ``dt`` to ``dt + 7`` only; overwrites its partition."""
     days = detail(spark, data_dir, dt, shift_day(dt, 7))
     out = dm.retention_metrics(dm.user_day_activity(days)).where(F.col("dt") == F.lit(dt))
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, "restate_retention")
     wh.overwrite_partition(out, RETENTION.name, dt)
     return wh.read(RETENTION.name, dt, dt).select(*dm.RETENTION_COLUMNS)
 
@@ -328,7 +328,7 @@ FROM win GROUP BY dt
 def repurchase_metrics_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling 30-day repurchase among each day's active users; writes the repurchase table."""
     out = dm.repurchase_metrics(dm.user_day_activity(detail(spark, data_dir)))
-    return warehouse(spark, data_dir).publish(out, REPURCHASE.name, dm.REPURCHASE_COLUMNS)
+    return warehouse(spark, data_dir, "repurchase_metrics_rolling").publish(out, REPURCHASE.name, dm.REPURCHASE_COLUMNS)
 
 
 REPURCHASE_ALL_BUYERS_SQL = with_valid("""

@@ -116,13 +116,13 @@ SELECT user_id, last_buy_dt, f_value, r_value, {_LABEL_SQL} AS segment_label FRO
 def rfm_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's recency, frequency and segment on every day with activity; writes the RFM table."""
     out = rfm.rfm_history(detail(spark, data_dir))
-    return warehouse(spark, data_dir).publish(out, RFM.name, rfm.RFM_COLUMNS)
+    return warehouse(spark, data_dir, "rfm_segment_history").publish(out, RFM.name, rfm.RFM_COLUMNS)
 
 
 def rfm_segment_snapshot_for(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
     """Segments as of ``as_of`` from the log up to that day; overwrites the RFM partition of that day."""
     out = rfm.rfm_snapshot(detail(spark, data_dir, end=as_of), as_of)
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, "rfm_segment_snapshot_for")
     wh.overwrite_partition(out, RFM.name, as_of)
     return wh.read(RFM.name, as_of, as_of).select(*rfm.RFM_COLUMNS)
 
@@ -135,7 +135,7 @@ def rfm_segment_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers per segment per day, counted from purchase spans; writes the segment report."""
     out = rfm.rfm_segment_counts_from_spans(detail(spark, data_dir))
-    return warehouse(spark, data_dir).publish(out, RFM_COUNTS.name, ["dt", "segment_label", "user_cnt"])
+    return warehouse(spark, data_dir, "rfm_segment_counts").publish(out, RFM_COUNTS.name, ["dt", "segment_label", "user_cnt"])
 
 
 def rfm_segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def rfm_segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every day's purchases into the customer-state table, then segment as of the last day."""
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, "rfm_state_merge")
     state = merge_buyer_state(wh, detail(spark, data_dir))
     return segment_state(state)
 

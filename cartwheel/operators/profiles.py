@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions import BUY, CART, FAV, PV, count_where, day_string, dt_to_date
+from cartwheel.functions import BUY, CART, FAV, PV, count_where, day_string, dt_to_date, safe_ratio
 
 
 def hourly_traffic_profile(detail: DataFrame) -> DataFrame:
@@ -96,25 +96,26 @@ def events_per_user_quantiles(activity_events: DataFrame, accuracy: int = 10000)
 
 
 def funnel_percent(funnel: DataFrame) -> DataFrame:
-    """Funnel rates as percentages rounded half away from zero to two decimals."""
-    def pct(c):
-        return F.round(F.col(c) * F.lit(100.0), 2)
+    """Funnel rates as percentages rounded half away from zero to two decimals.
+
+    Each comes from its counts in one division, so an exact tie stays one.
+    """
+    def pct(part, whole):
+        return F.round(safe_ratio(F.lit(100.0) * F.col(part), F.col(whole)), 2)
 
     return funnel.select(
         "dt",
         "pv_uv",
         "fav_cart_uv",
         "buy_uv",
-        pct("pv_2_fav_cart_rate").alias("pv_2_fav_cart_pct"),
-        pct("fav_cart_2_buy_rate").alias("fav_cart_2_buy_pct"),
-        pct("overall_rate").alias("overall_pct"),
+        pct("fav_cart_uv", "pv_uv").alias("pv_2_fav_cart_pct"),
+        pct("buy_uv", "fav_cart_uv").alias("fav_cart_2_buy_pct"),
+        pct("buy_uv", "pv_uv").alias("overall_pct"),
     )
 
 
 def category_funnel_daily(detail: DataFrame) -> DataFrame:
     """The nested view, favourite-or-cart, buy funnel per (dt, category_id)."""
-    from cartwheel.functions import safe_ratio
-
     bt = F.col("behavior_type")
     per_user = (
         detail.where(F.col("category_id").isNotNull())

@@ -14,6 +14,7 @@ starting on the base day, and the segment snapshot the purchases up to it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ from cartwheel.schemas import (
 from cartwheel.sources.warehouse import Warehouse
 
 RESTATE_AFTER_DAYS = 7
+LOADS = "detail_loads"
 WINDOW_DAYS = dm.DEFAULT_REPURCHASE_DAYS
 
 
@@ -56,11 +58,32 @@ def load_detail_day(wh: Warehouse, raw: DataFrame, dt: str) -> None:
     wh.overwrite_partition(clean_events(raw, dt, dt), DETAIL.name, dt)
 
 
+def loaded_through(wh: Warehouse) -> str | None:
+    """The last day up to which daily runs have recorded a complete detail table."""
+    try:
+        loads = wh.spark.read.schema("through string").parquet(wh.path(LOADS))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return loads.agg(F.max("through")).first()[0]
+
+
 def ensure_detail_history(wh: Warehouse, raw: DataFrame, before: str) -> None:
-    """Backfill the detail days before ``before`` when the detail table has none yet."""
-    if wh.exists(DETAIL.name) and wh.read(DETAIL.name, end=shift_day(before, -1)).limit(1).count() > 0:
+    """Load the detail days before ``before`` that no completed run has covered.
+
+    Completed loads are recorded, so rows that other jobs left in the table
+    do not pass for the whole history, and days that no run covered are made up for.
+    """
+    last = shift_day(before, -1)
+    done = loaded_through(wh)
+    if done is not None and done >= last:
         return
-    wh.overwrite_dynamic(clean_events(raw, None, shift_day(before, -1)), DETAIL.name)
+    wh.overwrite_dynamic(clean_events(raw, shift_day(done, 1) if done else None, last), DETAIL.name)
+
+
+def record_load(wh: Warehouse, dt: str) -> None:
+    wh.append(wh.spark.createDataFrame([(dt,)], "through string"), LOADS)
 
 
 def publish_day_metrics(wh: Warehouse, dt: str) -> None:
@@ -109,6 +132,7 @@ def run_daily(wh: Warehouse, raw: DataFrame, dt: str) -> DataFrame:
     restated = shift_day(dt, -RESTATE_AFTER_DAYS)
     ensure_detail_history(wh, raw, dt)
     load_detail_day(wh, raw, dt)
+    record_load(wh, dt)
     run_concurrently(
         [
             lambda: publish_day_metrics(wh, dt),

@@ -35,7 +35,8 @@ def warehouse_root(spark: SparkSession) -> str:
 
 def source_tag(data_dir: str) -> str:
     """Stable folder name for the warehouse built from one source folder."""
-    norm = os.path.abspath(_strip_scheme(data_dir)).rstrip("/")
+    local = _strip_scheme(data_dir)
+    norm = (local if "://" in local else os.path.abspath(local)).rstrip("/")
     digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
     base = os.path.basename(norm) or "root"
     safe = "".join(ch if ch.isalnum() else "_" for ch in base)
