@@ -14,6 +14,7 @@ from cartwheel.llm.near_duplicates import near_duplicate_classes
 from cartwheel.llm.packing import pack_sequences, token_pieces
 from cartwheel.llm.page_text import main_text
 from cartwheel.llm.quality_rules import fit_quality_rules
+from cartwheel.llm.repeated_text import remove_repeated_text
 from cartwheel.llm.secrets import KINDS, spans_by_document
 from cartwheel.llm.toxicity import fit_toxicity, score_toxicity
 from cartwheel.llm.vector_search import nearest_neighbours
@@ -110,3 +111,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license notice in the documents, with the wording that differs from the known one."""
     return license_notices(read_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what is left without byte strings that stood earlier in the corpus."""
+    left = remove_repeated_text(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
