@@ -132,10 +132,15 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, key, text in zip(batch.doc_id, batch.text_key, batch.text):
-                anchor, content, first, last = stretches(_bytes(text))
-                out = pd.DataFrame({"anchor": anchor, "content": content, "first": first, "last": last})
-                yield out.assign(doc_id=pd.array([doc_id] * len(out), dtype="Int64"), text_key=[key] * len(out))
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at : at + 500]
+                parts = [stretches(_bytes(text)) for text in part.text]
+                counts = [len(p[0]) for p in parts]
+                out = pd.DataFrame(dict(zip(("anchor", "content", "first", "last"), map(np.concatenate, zip(*parts)))))
+                yield out.assign(
+                    doc_id=part.doc_id.astype("Int64").repeat(counts).array,
+                    text_key=np.repeat(part.text_key.to_numpy(), counts),
+                )
 
     place = "doc_id bigint, text_key binary, first int, last int"
     found = shared_table(rows.mapInPandas(find, f"{place}, anchor bigint, content bigint"), "stretches")
@@ -155,11 +160,17 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, key, text, parts in zip(batch.doc_id, batch.text_key, batch.text, batch.wanted):
-                data = text.encode("utf-8", "replace")
-                out = pd.DataFrame([(p["anchor"], p["first"], p["last"]) for p in parts], columns=["anchor", "first", "last"])
-                out["bytes"] = [data[a : b + LENGTH] for a, b in zip(out["first"], out["last"])]
-                yield out.assign(doc_id=pd.array([doc_id] * len(out), dtype="Int64"), text_key=[key] * len(out))
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at : at + 500]
+                out = [
+                    (doc_id, key, p["first"], p["last"], p["anchor"], data[p["first"] : p["last"] + LENGTH])
+                    for doc_id, key, text, parts in zip(part.doc_id, part.text_key, part.text, part.wanted)
+                    for data in [text.encode("utf-8", "replace")]
+                    for p in parts
+                ]
+                yield pd.DataFrame(out, columns=["doc_id", "text_key", "first", "last", "anchor", "bytes"]).astype(
+                    {"doc_id": "Int64"}
+                )
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["doc_id", "text_key", "first"], na_position="first")
