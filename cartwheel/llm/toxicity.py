@@ -6,7 +6,7 @@ resembles the plain one. Landmarks are the words that mark toxic training
 documents; the Nyström method turns a sentence's kernel values against them
 into a short vector. Labels belong to documents, so the machine learns from
 all sentences of clean documents and, for each toxic one, from the sentence
-that it finds worst. A document scores as its worst sentence.
+that it finds worst and those that hold a landmark. A document scores as its worst sentence.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ ORDER, DECAY, LONGEST = 3, 0.7, 24
 # A landmark stands in at least this share of the toxic documents.
 LANDMARK_SHARE = 0.03
 LANDMARKS = 40
+# What an insult keeps of its kernel value when a letter is put in or changed; learned from as well.
+ALTERED = 0.65
 _SPACED = re.compile(r"(?<!\w)(?:\w[\W_]+){3,}\w(?!\w)")
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
 
@@ -125,13 +127,18 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.slope * np.array(margins) + self.shift)))
 
 
-def _descend(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """Linear support vector machine with squared hinge loss."""
+def _support_vectors(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """Linear support vector machine with squared hinge loss, solved on its active rows until they stay the same."""
     x = np.hstack([x, np.ones((len(x), 1))])
-    w, speed = np.zeros(x.shape[1]), 0.5 / (1e-9 + np.linalg.norm(x * np.sqrt(weight)[:, None], 2) ** 2 / weight.sum() + penalty)
-    for _ in range(2000):
-        slack = np.maximum(0, 1 - y * (x @ w))
-        w -= speed * (penalty * np.append(w[:-1], 0) - x.T @ (weight * y * slack) / weight.sum())
+    ridge = penalty * weight.sum() * np.diag(np.append(np.ones(x.shape[1] - 1), 1e-6))
+    w, active = np.zeros(x.shape[1]), np.ones(len(x), dtype=bool)
+    for _ in range(50):
+        part = x[active] * weight[active, None]
+        solved = np.linalg.solve(part.T @ x[active] + ridge, part.T @ y[active])
+        w = (w + solved) / 2 if w.any() else solved
+        active = y * (x @ w) < 1
+        if not active.any():
+            break
     return w[:-1], float(w[-1])
 
 
@@ -179,16 +186,20 @@ def fit_toxicity(
     gram = subsequence_kernel(*codes).reshape(len(marks), -1).astype(np.float64)
     gram /= np.sqrt(np.outer(np.diag(gram), np.diag(gram)))
     size, axes = np.linalg.eigh(gram)
-    whitening = axes @ np.diag(1 / np.sqrt(np.maximum(size, 1e-2))) @ axes.T
+    whitening = axes @ np.diag(1 / np.sqrt(np.maximum(size, 1e-3))) @ axes.T
     model = ToxicityModel(marks, whitening, np.zeros(len(marks)), 0.0, 1.0, 0.0)
     similar = model.similar_words(sorted(set().union(*words)))
     found = [model.sentences(t, similar) if not w.isdisjoint(similar.keys()) else np.zeros((0, len(marks))) for t, w in zip(texts, words)]
-    found = [np.vstack([v, np.zeros((1, len(marks)))]) @ whitening for v in found]
+    found = [np.vstack([v, np.zeros((1, len(marks)))]) for v in found]
+    named = [v.max(axis=1) > 0.95 for v in found]  # sentences that hold a landmark itself
+    found = [v @ whitening for v in found]
     worst = [int(np.linalg.norm(v, axis=1).argmax()) for v in found]
     for _ in range(3):
-        x = np.vstack([v[k : k + 1] if t else v for v, k, t in zip(found, worst, y)])
-        sign = np.concatenate([[1.0] if t else [-1.0] * len(v) for v, t in zip(found, y)])
-        weights, offset = _descend(x, sign, np.where(sign > 0, (sign < 0).sum() / max(1, (sign > 0).sum()), 1.0), 1e-3)
+        taken = [n | (np.arange(len(n)) == k) if t else n | True for n, k, t in zip(named, worst, y)]
+        x = np.vstack([v[rows] for v, rows in zip(found, taken)])
+        sign = np.repeat(np.where(y > 0, 1.0, -1.0), [rows.sum() for rows in taken])
+        x, sign = np.vstack([x, ALTERED * x[sign > 0]]), np.append(sign, np.ones((sign > 0).sum()))
+        weights, offset = _support_vectors(x, sign, np.where(sign > 0, (sign < 0).sum() / max(1, (sign > 0).sum()), 1.0), 1e-5)
         worst = [int((v @ weights).argmax()) for v in found]
     margins = np.array([max(offset, (v @ weights).max() + offset) for v in found])
     slope, shift = 1.0, constant
