@@ -148,7 +148,8 @@ def _accepted(scored: DataFrame) -> DataFrame:
 
     Truly random strings fill the upper half of the p-values evenly, so twice
     that half's count estimates them all. A cut-off is allowed where what it
-    accepts beyond their expected number is at most ``FALSE_SHARE``.
+    accepts beyond their expected number is at most ``FALSE_SHARE``, give or
+    take the standard error of that estimate, the square root of the count.
     """
     step = F.least(F.floor(F.col("p") * STEPS), F.lit(STEPS - 1)).cast("int")
     counted = scored.withColumn("step", step).groupBy("length_class", "step").agg(F.count("*").alias("found"))
@@ -158,7 +159,7 @@ def _accepted(scored: DataFrame) -> DataFrame:
     cuts = (
         counted.withColumn("above", F.sum("found").over(upward))
         .withColumn("expected", true_ones * (1 - F.col("step") / STEPS))
-        .where((F.col("above") - F.col("expected") <= FALSE_SHARE * F.col("above")) & (F.col("step") >= 1))
+        .where((F.col("above") - F.col("expected") <= FALSE_SHARE * F.col("above") + F.sqrt("above")) & (F.col("step") >= 1))
         .groupBy("length_class")
         .agg((F.min("step") / STEPS).alias("cut"))
     )
