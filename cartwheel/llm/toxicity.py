@@ -7,6 +7,11 @@ documents; the Nyström method turns a sentence's kernel values against them
 into a short vector. Labels belong to documents, so the machine learns from
 all sentences of clean documents and, for each toxic one, from the sentence
 that it finds worst and those that hold a landmark. A document scores as its worst sentence.
+
+Ordinary words can be closer to an insult than its altered forms are ("closer"
+and "losxer" to "loser"), so words known from clean documents count as
+themselves and are not compared. The machine also learns from the landmarks
+with a letter put in or changed.
 """
 
 from __future__ import annotations
@@ -29,8 +34,8 @@ ORDER, DECAY, LONGEST = 3, 0.7, 24
 # A landmark stands in at least this share of the toxic documents.
 LANDMARK_SHARE = 0.03
 LANDMARKS = 40
-# What an insult keeps of its kernel value when a letter is put in or changed; learned from as well.
-ALTERED = 0.65
+# Words with a smaller kernel value are not similar.
+SIMILAR = 0.3
 _SPACED = re.compile(r"(?<!\w)(?:\w[\W_]+){3,}\w(?!\w)")
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
 
@@ -65,6 +70,11 @@ def subsequence_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
+def altered_forms(word: str) -> list[str]:
+    """The word with a foreign sign put in at, or in place of, each inner letter."""
+    return [word[:k] + "*" + word[k + gone :] for gone in (0, 1) for k in range(1, len(word) - gone)]
+
+
 def _letters(codes: np.ndarray) -> np.ndarray:
     bits = np.where(codes > 0, np.uint64(1) << (codes % 61).astype(np.uint64), np.uint64(0))
     return np.bitwise_or.reduce(bits, axis=1)
@@ -73,6 +83,7 @@ def _letters(codes: np.ndarray) -> np.ndarray:
 @dataclass(frozen=True)
 class ToxicityModel:
     landmarks: tuple[str, ...]
+    ordinary: frozenset[str]
     whitening: np.ndarray
     weights: np.ndarray
     offset: float
@@ -81,7 +92,7 @@ class ToxicityModel:
 
     def similar_words(self, words: list[str]) -> dict[str, np.ndarray]:
         """Normalised kernel values against the landmarks of the words that share most letters with one."""
-        words = [w for w in words if ORDER <= len(w) <= LONGEST]
+        words = [w for w in words if ORDER <= len(w) <= LONGEST and w not in self.ordinary]
         if not words or not self.landmarks:
             return {}
         codes, marks = _codes(words), _codes(list(self.landmarks))
@@ -99,7 +110,7 @@ class ToxicityModel:
                 strong = cross > 0
                 rows, part, cross = rows[strong], part[strong], cross[strong]
                 value = cross / np.sqrt(subsequence_kernel(part, part) * norm_marks[j]) if len(rows) else cross
-                for row, v in zip(rows[value > 0.3].tolist(), value[value > 0.3].tolist()):
+                for row, v in zip(rows[value > SIMILAR].tolist(), value[value > SIMILAR].tolist()):
                     values.setdefault(row, np.zeros(len(self.landmarks), dtype=np.float32))[j] = v
         return {words[row]: v for row, v in values.items()}
 
@@ -145,14 +156,16 @@ def _support_vectors(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty:
 def _covering_words(candidates: set[str], toxic: list[set[str]]) -> tuple[str, ...]:
     """Words chosen one by one by the toxic documents they stand in, each counting less after every choice.
 
-    Words that only copies of one document share add little once its insults are chosen.
+    Copies of one document count as one between them; its rarer words tell how many there are.
     """
-    weight = np.ones(len(toxic))
+    held_by = Counter(w for ws in toxic for w in ws)
+    weight = np.array([1 / np.quantile([held_by[w] for w in ws] or [1], 0.1) for ws in toxic])
+    total = weight.sum()
     held = {w: np.flatnonzero([w in ws for ws in toxic]) for w in sorted(candidates)}
     chosen: list[str] = []
     while held and len(chosen) < LANDMARKS:
         best = max(held, key=lambda w: weight[held[w]].sum())
-        if weight[held[best]].sum() < 0.02 * len(toxic):
+        if weight[held[best]].sum() < 0.02 * total:
             break
         chosen.append(best)
         weight[held.pop(best)] *= 0.7
@@ -181,34 +194,46 @@ def fit_toxicity(
     marks = _covering_words({w for w, v in odds.items() if v > 1.5}, [ws for ws, v in zip(words, y) if v])
     constant = float(np.log((toxic + 1) / (clean + 1)))
     if not marks or not clean:
-        return ToxicityModel((), np.zeros((0, 0)), np.zeros(0), 0.0, 0.0, constant)
+        return ToxicityModel((), frozenset(), np.zeros((0, 0)), np.zeros(0), 0.0, 0.0, constant)
     codes = _codes([a for a in marks for _ in marks]), _codes([b for _ in marks for b in marks])
     gram = subsequence_kernel(*codes).reshape(len(marks), -1).astype(np.float64)
     gram /= np.sqrt(np.outer(np.diag(gram), np.diag(gram)))
     size, axes = np.linalg.eigh(gram)
     whitening = axes @ np.diag(1 / np.sqrt(np.maximum(size, 1e-3))) @ axes.T
-    model = ToxicityModel(marks, whitening, np.zeros(len(marks)), 0.0, 1.0, 0.0)
+    # A word of one clean document only is new to that document, as rare words are to a text scored later.
+    known = {w: n for w, n in held[0].items() if w not in marks and odds.get(w, 0) <= 1.5}
+    model = ToxicityModel(marks, frozenset(w for w, n in known.items() if n > 1), whitening, np.zeros(len(marks)), 0.0, 1.0, 0.0)
     similar = model.similar_words(sorted(set().union(*words)))
     found = [model.sentences(t, similar) if not w.isdisjoint(similar.keys()) else np.zeros((0, len(marks))) for t, w in zip(texts, words)]
     found = [np.vstack([v, np.zeros((1, len(marks)))]) for v in found]
     named = [v.max(axis=1) > 0.95 for v in found]  # sentences that hold a landmark itself
     found = [v @ whitening for v in found]
+    forms = [np.array([*model.similar_words(altered_forms(m)).values()]).reshape(-1, len(marks)) @ whitening for m in marks]
+    insults = np.ones(len(marks), dtype=bool)
     worst = [int(np.linalg.norm(v, axis=1).argmax()) for v in found]
     for _ in range(3):
         taken = [n | (np.arange(len(n)) == k) if t else n | True for n, k, t in zip(named, worst, y)]
         x = np.vstack([v[rows] for v, rows in zip(found, taken)])
         sign = np.repeat(np.where(y > 0, 1.0, -1.0), [rows.sum() for rows in taken])
-        x, sign = np.vstack([x, ALTERED * x[sign > 0]]), np.append(sign, np.ones((sign > 0).sum()))
-        weights, offset = _support_vectors(x, sign, np.where(sign > 0, (sign < 0).sum() / max(1, (sign > 0).sum()), 1.0), 1e-5)
+        altered = np.vstack([np.zeros((0, len(marks))), *(f for f, insult in zip(forms, insults) if insult)])
+        # Toxic sentences and altered forms weigh as much together as clean sentences, half each.
+        weight = np.where(sign > 0, (sign < 0).sum() / 2 / (sign > 0).sum(), 1.0)
+        weight = np.append(weight, np.full(len(altered), (sign < 0).sum() / 2 / max(1, len(altered))))
+        weights, offset = _support_vectors(np.vstack([x, altered]), np.append(sign, np.ones(len(altered))), weight, 1e-5)
+        insults = gram @ whitening @ weights + offset > 0
         worst = [int((v @ weights).argmax()) for v in found]
     margins = np.array([max(offset, (v @ weights).max() + offset) for v in found])
+    # Altered forms count as half as many toxic documents again.
+    margins, y = np.append(margins, altered @ weights + offset), np.append(y, np.ones(len(altered)))
+    counts = np.append(np.ones(len(found)), np.full(len(altered), toxic / 2 / max(1, len(altered))))
     slope, shift = 1.0, constant
     design = np.stack([margins, np.ones(len(margins))])
     for _ in range(30):
         p = 1 / (1 + np.exp(-(slope * margins + shift)))
-        step = np.linalg.solve((design * (p * (1 - p))) @ design.T + 1e-2 * np.eye(2), design @ (y - p) - 1e-2 * np.array([slope, 0]))
+        curve = (design * (counts * p * (1 - p))) @ design.T + 1e-2 * np.eye(2)
+        step = np.linalg.solve(curve, design @ (counts * (y - p)) - 1e-2 * np.array([slope, 0]))
         slope, shift = slope + step[0], shift + step[1]
-    return ToxicityModel(marks, whitening, weights, offset, float(max(slope, 0.0)), float(shift))
+    return ToxicityModel(marks, frozenset(known), whitening, weights, offset, float(max(slope, 0.0)), float(shift))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
