@@ -20,16 +20,19 @@ PV, FAV, CART, BUY = BEHAVIORS
 SECONDS_PER_DAY = 86400
 SECONDS_PER_HOUR = 3600
 EPOCH_DAY = _dt.date(1970, 1, 1)
+# First second after year 9999; later days have no yyyy-MM-dd form.
+END_OF_TIME = 253_402_300_800
 UTC = "UTC"
 
 
 def is_valid_event() -> Column:
-    """The cleaning rule: a known user, a positive item, a known code, a positive time."""
+    """The cleaning rule: a known user, a positive item, a known code, a positive time up to year 9999."""
     return (
         F.col("user_id").isNotNull()
         & (F.col("item_id") > 0)
         & F.col("behavior_type").isin(*BEHAVIORS)
         & (F.col("timestamp") > 0)
+        & (F.col("timestamp") < END_OF_TIME)
     )
 
 
@@ -46,7 +49,7 @@ def _local_wall_clock(ts: Column, tz: str) -> Column:
 def event_day(ts: Column, tz: str = UTC) -> Column:
     """Calendar day (DateType) of epoch seconds ``ts`` in time zone ``tz``."""
     if tz == UTC:
-        return F.date_from_unix_date(F.floor(ts / F.lit(SECONDS_PER_DAY)).cast("int"))
+        return F.date_from_unix_date(F.floor(ts / F.lit(SECONDS_PER_DAY)).try_cast("int"))
     return F.to_date(_local_wall_clock(ts, tz))
 
 

@@ -365,6 +365,7 @@ def expire_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact-size seeded sample of raw rows, exported as CSV with a header."""
     wh = warehouse(spark, data_dir, "sample_behavior_log")
-    sample = sample_exact(raw_log(spark, data_dir), SAMPLE_SIZE, SAMPLE_SEED, wh)
-    export_sample(sample, f"{wh.root}/exports/sample_behavior_log", forbidden=[table_path(data_dir, BEHAVIOR_LOG)])
+    source = table_path(data_dir, BEHAVIOR_LOG)
+    sample = sample_exact(raw_log(spark, data_dir), SAMPLE_SIZE, SAMPLE_SEED, wh, root=source)
+    export_sample(sample, f"{wh.root}/exports/sample_behavior_log", forbidden=[source])
     return sample

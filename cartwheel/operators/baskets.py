@@ -10,8 +10,8 @@ whose basket is unusually large across several tasks.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,27 +87,32 @@ def frequent_itemsets(detail: DataFrame, min_support: float = 0.001, max_size: i
     """All sets of 1 to ``max_size`` items held by at least ``min_count`` baskets.
 
     ``min_count = max(min_floor, ceil(min_support * N))`` with N the users
-    with a nonempty basket. Mined with Spark's parallel FP-growth: each
-    basket sends its frequency-ordered prefix paths to a bounded number of
-    item groups, and each group grows its own FP-tree, so no basket's item
-    pairs are enumerated.
+    with a nonempty basket. Sets grow level by level: two frequent sets of a
+    user that differ in their last item only make one of the next size, so no
+    set with an infrequent part of that kind is built, and none beyond
+    ``max_size``.
     """
     ensure_checkpoint_dir(detail.sparkSession, warehouse_root(detail.sparkSession))
     b = baskets(detail, "item_id").checkpoint()
     n_users = b.select("user_id").distinct().count()
-    schema = "items array<bigint>, set_size int, buyers bigint, support double"
-    if n_users == 0:
-        return b.sparkSession.createDataFrame([], schema)
     min_count = max(min_floor, math.ceil(min_support * n_users))
-    transactions = b.groupBy("user_id").agg(F.collect_list("item_id").alias("items"))
-    # FP-growth keeps sets with ceil(fraction * N) baskets; half a basket below
-    # min_count makes that ceiling exactly min_count despite rounding.
-    fraction = (min_count - 0.5) / n_users
-    model = FPGrowth(itemsCol="items", minSupport=fraction, minConfidence=1.0).fit(transactions)
-    sets = model.freqItemsets.where(F.size("items") <= max_size)
-    return sets.select(
-        F.array_sort(F.col("items").cast("array<bigint>")).alias("items"),
+    held = b.select("user_id", F.array("item_id").alias("items"))
+    levels = []
+    for size in range(1, max_size + 1):
+        counts = held.groupBy("items").agg(F.count(F.lit(1)).cast("long").alias("buyers"))
+        levels.append(counts.where(F.col("buyers") >= min_count).checkpoint())
+        kept = held.join(levels[-1].select("items"), "items", "left_semi").select(
+            "user_id", F.slice("items", 1, size - 1).alias("start"), F.element_at("items", -1).alias("last")
+        )
+        longer = kept.withColumnRenamed("last", "next")
+        held = (
+            kept.join(longer, ["user_id", "start"])
+            .where(F.col("last") < F.col("next"))
+            .select("user_id", F.concat("start", F.array("last", "next")).alias("items"))
+        )
+    return reduce(DataFrame.unionByName, levels).select(
+        "items",
         F.size("items").cast("int").alias("set_size"),
-        F.col("freq").cast("long").alias("buyers"),
-        (F.col("freq").cast("double") / F.lit(float(n_users))).alias("support"),
+        "buyers",
+        (F.col("buyers").cast("double") / F.lit(float(max(n_users, 1)))).alias("support"),
     )

@@ -18,7 +18,7 @@ from cartwheel.functions import (
     event_hour,
     is_valid_event,
 )
-from cartwheel.functions.events import UTC
+from cartwheel.functions.events import END_OF_TIME, UTC
 
 DETAIL_COLUMNS = [
     "user_id",
@@ -31,7 +31,7 @@ DETAIL_COLUMNS = [
 ]
 
 # Cleaning rules in the order they are checked; a rejected row is counted
-# under the first one it breaks.
+# under the first one it breaks. The last also counts times after year 9999.
 REJECT_REASONS = (
     "user_id_null",
     "item_id_not_positive",
@@ -94,7 +94,7 @@ def reject_reason():
             F.col("behavior_type").isNull() | ~F.col("behavior_type").isin(*BEHAVIORS),
             F.lit(REJECT_REASONS[2]),
         )
-        .when(F.col("timestamp").isNull() | (F.col("timestamp") <= 0), F.lit(REJECT_REASONS[3]))
+        .when(F.col("timestamp").isNull() | (F.col("timestamp") <= 0) | (F.col("timestamp") >= END_OF_TIME), F.lit(REJECT_REASONS[3]))
     )
 
 

@@ -1,12 +1,10 @@
 """Best-seller rankings of items and categories.
 
 Ranks are "1 + the number of rivals with a larger count" (ties share a rank,
-gaps follow). Instead of sorting every item of a day in one window task, the
-rank is computed from the histogram of counts: per group, how many items
-have each count. A group has far fewer distinct counts than items (k
-distinct positive counts need at least k(k+1)/2 purchases), so the window
-runs over a small table and is joined back on (group, count). A top-k report
-filters the histogram first, so only the top counts are joined.
+gaps follow), computed after purchases are reduced to one row per item. A
+group then has at most as many rows as the catalogue has items, whatever the
+number of purchases. A top-k report filters on the rank, which lets Spark cut
+each task's rows to the best k before the shuffle.
 """
 
 from __future__ import annotations
@@ -33,14 +31,10 @@ def rank_by_count(
     With ``max_rank``, keep only rows ranked at most ``max_rank`` (ties kept).
     """
     group_cols = list(group_cols)
-    hist = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*group_cols).orderBy(F.col(value_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.select(
-        *group_cols, value_col, (F.lit(1) + F.coalesce(F.sum("_n").over(w), F.lit(0))).cast("long").alias(rank_col)
-    )
+    ranked = df.withColumn(rank_col, F.rank().over(Window.partitionBy(*group_cols).orderBy(F.col(value_col).desc())))
     if max_rank is not None:
-        hist = hist.where(F.col(rank_col) <= max_rank)
-    return df.join(hist, [*group_cols, value_col], "inner")
+        ranked = ranked.where(F.col(rank_col) <= max_rank)
+    return ranked.withColumn(rank_col, F.col(rank_col).cast("long"))
 
 
 def purchases_by(detail: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -141,16 +135,17 @@ def item_conversion_daily(detail: DataFrame) -> DataFrame:
     )
 
 
-def approx_item_buyers(detail: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per (dt, item_id): exact purchases and HyperLogLog++ distinct buyers.
+def approx_item_buyers(detail: DataFrame, precision: int = 12) -> DataFrame:
+    """Per (dt, item_id): exact purchases and estimated distinct buyers.
 
-    One aggregate with a fixed-size sketch per group instead of a distinct
-    shuffle; ``rsd`` is the relative standard deviation of the estimate.
+    One aggregate with a sketch per group instead of a distinct shuffle. A
+    sketch starts small and grows with its buyers up to 2^``precision``
+    registers, so the many items with one buyer cost little.
     """
     buys = detail.where(F.col("behavior_type") == BUY)
     return buys.groupBy("dt", "item_id").agg(
         F.count(F.lit(1)).cast("long").alias("buy_cnt"),
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("approx_buyers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).cast("long").alias("approx_buyers"),
     )
 
 

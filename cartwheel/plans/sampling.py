@@ -6,64 +6,49 @@ by file and position) form the sample: exactly ``min(n, rows)`` rows,
 without replacement, every row equally likely, and the same rows again for
 the same seed and input.
 
-Small samples use Spark's ordered limit (a top-``n`` per partition and one
-small merge). Large samples would make that merge a single task holding
-``n`` rows, so they are selected by key range instead: a distributed
-quantile sketch brackets the ``n``-th key in a narrow band, rows below the
-band are taken as they are, and only the rows inside the band are ordered
-to pick the remaining few.
+The sample is selected by key range. Rows are counted per slice of the key
+space, which tells the slice that holds the ``n``-th key; rows in lower slices
+are taken as they are, and only that slice, about a millionth of the rows, is
+ordered to pick the remaining few.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.sources.warehouse import Warehouse
 
-# Above this many rows the sample is selected by key range, not by an ordered limit.
-ORDERED_LIMIT_MAX = 100_000
-# Relative rank error of the quantile sketch that brackets the n-th key.
-SKETCH_ERROR = 0.001
+# The key space is cut into 2^SLICE_BITS slices of equal width.
+SLICE_BITS = 20
 
 
-def _keyed(raw: DataFrame, seed: int) -> DataFrame:
+def _keyed(raw: DataFrame, seed: int, root: str) -> DataFrame:
+    """Rows with their key; files are named by their path below ``root``, so a moved table gives the same keys."""
+    file = F.col("_metadata.file_path")
+    inside = F.substring_index(file, f"/{root.rstrip('/').rsplit('/', 1)[-1]}", -1) if root else file
     return raw.select(
         *raw.columns,
-        F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_key"),
-        F.col("_metadata.file_path").alias("_file"),
+        F.xxhash64(F.lit(seed), inside, F.col("_metadata.row_index")).alias("_key"),
+        file.alias("_file"),
         F.col("_metadata.row_index").alias("_pos"),
-    )
+    ).withColumn("_slice", F.shiftright("_key", 64 - SLICE_BITS))
 
 
-def _by_range(keyed: DataFrame, n: int, total: int) -> DataFrame:
-    p = n / total
-    band = SKETCH_ERROR * 2
-    lo_p, hi_p = max(p - band, 0.0), min(p + band, 1.0)
-    lo, hi = keyed.approxQuantile("_key", [lo_p, hi_p], SKETCH_ERROR)
-    if lo_p == 0.0:
-        lo = None
-    below = keyed.where(F.col("_key") < F.lit(lo)) if lo is not None else keyed.where(F.lit(False))
-    taken = below.count()
-    inside = keyed.where((F.col("_key") >= F.lit(lo)) if lo is not None else F.lit(True)).where(F.col("_key") <= F.lit(hi))
-    if taken > n or taken + inside.count() < n:
-        # The sketch missed its guarantee; fall back to the ordered limit.
-        return keyed.orderBy("_key", "_file", "_pos").limit(n)
-    rest = inside.orderBy("_key", "_file", "_pos").limit(n - taken)
-    return below.unionByName(rest)
-
-
-def sample_exact(raw: DataFrame, n: int, seed: int, wh: Warehouse | None = None) -> DataFrame:
-    columns = raw.columns
-    keyed = _keyed(raw, seed)
-    if n <= ORDERED_LIMIT_MAX:
-        sample = keyed.orderBy("_key", "_file", "_pos").limit(n)
+def sample_exact(raw: DataFrame, n: int, seed: int, wh: Warehouse | None = None, root: str = "") -> DataFrame:
+    """``min(n, rows)`` rows of ``raw``, read from the table at ``root``."""
+    keyed = _keyed(raw, seed, root)
+    upto = F.sum("rows").over(Window.orderBy("_slice"))
+    slices = keyed.groupBy("_slice").agg(F.count("*").alias("rows")).withColumn("upto", upto)
+    cut = slices.where(F.col("upto") >= n).orderBy("_slice").first()
+    if cut is None:
+        sample = keyed
     else:
-        total = raw.count()
-        sample = keyed if n >= total else _by_range(keyed, n, total)
-    sample = sample.select(*columns)
+        rest = keyed.where(F.col("_slice") == cut["_slice"]).orderBy("_key", "_file", "_pos")
+        sample = keyed.where(F.col("_slice") < cut["_slice"]).unionByName(rest.limit(n - cut["upto"] + cut["rows"]))
+    sample = sample.select(*raw.columns)
     if wh is not None:
         wh.checkpoint_dir()
         sample = sample.checkpoint()

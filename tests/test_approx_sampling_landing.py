@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.jobs import common, items, layers, metrics
-from cartwheel.plans.sampling import _same_path, export_sample, sample_exact
+from cartwheel.plans.sampling import _keyed, _same_path, export_sample, sample_exact
 from cartwheel.sources import landing
 
 
@@ -128,16 +129,24 @@ def test_redelivery_counts_once(spark):
     assert (audit["deliveries"], audit["lines"], audit["accepted"]) == (2, 1, 1)
 
 
-def test_range_selection_equals_ordered_limit(spark, medium_dir, monkeypatch):
-    import cartwheel.plans.sampling as sampling
-
+def test_range_selection_equals_ordered_limit(spark, medium_dir):
     raw = common.raw_log(spark, medium_dir)
-    ordered = sample_exact(raw, 20000, 5).collect()
-    monkeypatch.setattr(sampling, "ORDERED_LIMIT_MAX", 0)
-    ranged = sampling.sample_exact(raw, 20000, 5).collect()
+    ordered = _keyed(raw, 5, "").orderBy("_key", "_file", "_pos").limit(20000).select(*raw.columns).collect()
+    ranged = sample_exact(raw, 20000, 5).collect()
     assert sorted(map(tuple, ordered), key=repr) == sorted(map(tuple, ranged), key=repr)
 
 
+def test_sample_stays_the_same_when_the_table_moves(spark, small_dir, tmp_path):
+    samples = []
+    for place in ("a", "b/c"):
+        table = tmp_path / place / "log"
+        table.mkdir(parents=True)
+        shutil.copy(small_dir + "/behavior_log.parquet", table / "part-0.parquet")
+        rows = sample_exact(spark.read.parquet(str(table)), 300, 5, root=str(table)).collect()
+        samples.append(sorted(map(tuple, rows), key=repr))
+    assert samples[0] == samples[1]
+
+
 def test_headerless_csv_reads_with_the_fixed_schema(spark, tmp_path):
     from cartwheel.operators.clean import clean_events
     from cartwheel.schemas import RAW_SCHEMA

@@ -66,11 +66,14 @@ def test_grouping_sets_equal_union_all(detail):
     assert totals.join(sums, "dt").where(F.col("total") != F.col("s")).count() == 0
 
 
-def test_histogram_rank_equals_window_rank(detail):
-    counts = items.purchases_by(detail, ["dt", "item_id"])
-    ours = items.rank_by_count(counts, ["dt"], "buy_cnt", "item_rank")
-    theirs = counts.withColumn("item_rank", F.rank().over(Window.partitionBy("dt").orderBy(F.desc("buy_cnt"))).cast("long"))
-    assert ours.select(*theirs.columns).exceptAll(theirs).count() == 0
+def test_rank_is_one_plus_rivals_with_more_purchases(detail):
+    ranked = items.item_rank(detail).collect()
+    sales = {}
+    for r in ranked:
+        sales.setdefault(r["dt"], []).append(r["buy_cnt"])
+    assert all(r["item_rank"] == 1 + sum(n > r["buy_cnt"] for n in sales[r["dt"]]) for r in ranked)
+    top = items.item_rank(detail, 5).collect()
+    assert sorted(top) == sorted(r for r in ranked if r["item_rank"] <= 5)
 
 
 def test_daily_summary_row_equals_backfill_slice(detail, activity):

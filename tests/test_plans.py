@@ -61,6 +61,11 @@ def test_best_seller_pruning_is_a_broadcast_semi_join(spark, small_dir):
     assert "SortMergeJoin [item_id], [item_id], LeftSemi" not in plan
 
 
+def test_top_items_are_cut_before_the_shuffle_by_day(spark, small_dir):
+    plan = _plan(items.top_items_by_buyers(spark, small_dir))
+    assert "WindowGroupLimit" in plan and "Join" not in plan
+
+
 def test_rolling_counts_do_not_expand_rows_per_window_day(spark, small_dir):
     from cartwheel.operators import daily_metrics as dm
 
