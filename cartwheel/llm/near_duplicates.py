@@ -160,14 +160,11 @@ def _rare_shingle_pairs(texts: DataFrame, parts: DataFrame, similarity: float) -
     )
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per row of ``docs``: doc_id, class_id, class_size and whether the row represents its class.
+def _classes_by_text(docs: DataFrame, similarity: float) -> DataFrame:
+    """One row per row of ``docs``: doc_id, node (its text key), class_id, class_size and class_node.
 
-    A class holds documents linked by equal text or by a similarity of at
-    least ``similarity``, directly or through others. ``class_id`` is the
-    smallest doc_id in it. A null text is in no class with others (class_id
-    is its own doc_id); an empty text equals other empty texts. Of rows that
-    repeat the smallest doc_id of a class, each represents it.
+    ``class_node`` is the smallest text key among the texts that hold the
+    smallest doc_id of the class. The last three are null for a null text.
     """
     keyed = docs.select("doc_id", "text", text_key(F.col("text")).alias("node"))
     sketched = keyed.where(F.col("text").isNotNull()).mapInPandas(
@@ -217,12 +214,25 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         "classes",
     )
     named = classes.groupBy("component").agg(
-        F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size")
+        F.min("doc_id").alias("class_id"),
+        F.sum("copies").alias("class_size"),
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).getField("node").alias("class_node"),
     )
-    member = classes.join(named, "component").select("node", "class_id", "class_size")
+    member = classes.join(named, "component").select("node", "class_id", "class_size", "class_node")
+    return keyed.select("doc_id", "node").join(member, "node", "left")
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One row per row of ``docs``: doc_id, class_id, class_size and whether the row represents its class.
+
+    A class holds documents linked by equal text or by a similarity of at
+    least ``similarity``, directly or through others. ``class_id`` is the
+    smallest doc_id in it. A null text is in no class with others (class_id
+    is its own doc_id); an empty text equals other empty texts. Of rows that
+    repeat the smallest doc_id of a class, each represents it.
+    """
     return (
-        keyed.select("doc_id", "node")
-        .join(member, "node", "left")
+        _classes_by_text(docs, similarity)
         .select(
             "doc_id",
             F.when(F.col("class_size").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
@@ -235,19 +245,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 def keep_representatives(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one row of each class of near duplicates; all columns stay.
 
-    The row with the smallest doc_id stays; of rows that repeat that doc_id,
-    the one with the smallest text key and, if equal, any one. Rows with a
-    null text all stay.
+    The row with the smallest doc_id stays (a null one only if there is no
+    other); of rows that repeat that doc_id, the one with the smallest text key
+    and, if equal, any one. Rows are told apart by doc_id and text, so a doc_id
+    that is null or stands for several texts takes no other text with it. Rows
+    with a null text all stay.
     """
-    classes = near_duplicate_classes(docs, similarity).where("class_size > 1")
     copies = (
-        classes.groupBy("doc_id", "class_id")
+        _classes_by_text(docs, similarity)
+        .where("class_size > 1")
+        .groupBy("doc_id", "node", "class_id", "class_node")
         .agg(F.count("*").alias("n"))
-        .select(F.col("doc_id").alias("__doc_id"), F.col("class_id").alias("__class_id"), "n")
-    )
-    dropped = copies.where(~F.col("__doc_id").eqNullSafe(F.col("__class_id"))).select("__doc_id").distinct()
-    left = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("__doc_id")) & F.col("text").isNotNull(), "left_anti")
-    repeated = copies.where("n > 1").select("__doc_id").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("__doc_id"))
-    once = left.join(repeated, same, "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, same, "left_anti").unionByName(once)
+        .withColumnsRenamed({"doc_id": "__doc_id", "node": "__node"})
+    )
+    stays = F.col("__doc_id").eqNullSafe(F.col("class_id")) & (F.col("__node") == F.col("class_node"))
+    same = F.col("doc_id").eqNullSafe(F.col("__doc_id")) & (F.col("__text_key") == F.col("__node"))
+    keyed = docs.withColumn("__text_key", text_key(F.col("text")))
+    left = keyed.join(copies.where(~stays).select("__doc_id", "__node"), same, "left_anti")
+    repeated = copies.where(stays & (F.col("n") > 1)).select("__doc_id", "__node")
+    once = left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "__text_key"])
+    return left.join(repeated, same, "left_anti").unionByName(once).drop("__text_key")
