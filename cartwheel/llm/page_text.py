@@ -105,26 +105,34 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
 
 
 def site_template_paths(pages: DataFrame) -> DataFrame:
-    """(host, paths): the presentation paths of each host whose content repeats across its pages."""
+    """(host, paths): the presentation paths of each host whose content repeats across its pages.
+
+    Pages of a host with the same main text count once, so copies of an
+    article do not make it look like template.
+    """
 
     def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for host, html in zip(batch.host, batch.html):
                 content: dict[str, list[str]] = {}
-                for path, text in page_blocks(html):
+                blocks = page_blocks(html)
+                for path, text in blocks:
                     content.setdefault(path, []).append(text)
-                rows += [(host, path, "\n".join(texts)) for path, texts in content.items()]
-            frame = pd.DataFrame(rows, columns=["host", "path", "content"])
-            frame["content"] = pd.util.hash_array(frame.content.to_numpy(dtype=object), categorize=False).view(np.int64)
+                main = "\n".join(text for _, text in blocks)
+                rows += [(host, main, path, "\n".join(texts)) for path, texts in content.items()]
+            frame = pd.DataFrame(rows, columns=["host", "main", "path", "content"])
+            for name in ("main", "content"):
+                frame[name] = pd.util.hash_array(frame[name].to_numpy(dtype=object), categorize=name == "main").view(np.int64)
             yield frame
 
     seen = (
         pages.where(F.col("html").isNotNull())
         .select(host_of("url").alias("host"), "html")
-        .mapInPandas(nodes, "host string, path string, content bigint")
+        .mapInPandas(nodes, "host string, main bigint, path string, content bigint")
     )
-    repeated = seen.groupBy("host", "path", "content").agg(F.count("*").cast("double").alias("n"))
+    distinct = seen.groupBy("host", "main", "path").agg(F.min("content").alias("content"))
+    repeated = distinct.groupBy("host", "path", "content").agg(F.count("*").cast("double").alias("n"))
     total = F.sum("n")
     entropy = 1 - F.sum(F.col("n") * F.log("n")) / (total * F.log(total))
     return (
