@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.sources.warehouse import ensure_checkpoint_dir, warehouse_root
@@ -60,3 +60,20 @@ def labelled_texts(
         .limit(limit)
     )
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(votes, "doc_id")
+
+
+def numbered(df: DataFrame, name: str, number: str = "number") -> DataFrame:
+    """``df`` written to shared storage, with row numbers from 0 without gaps, in partition order.
+
+    Only the partitions' sizes are added up in one place; rows keep the
+    numbers they were written with if a task runs again.
+    """
+    written = shared_table(df.withColumn("__row", F.monotonically_increasing_id()), name)
+    # The upper bits of such an id name the partition, the lower 33 the row in it.
+    keyed = written.withColumn("__part", F.shiftright("__row", 33))
+    sizes = keyed.groupBy("__part").agg(F.count("*").alias("__size"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("__part", F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__before"))
+    return keyed.join(F.broadcast(before), "__part").select(
+        *df.columns, (F.col("__before") + F.col("__row").bitwiseAND((1 << 33) - 1)).alias(number)
+    )

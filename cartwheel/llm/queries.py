@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from cartwheel.llm.common import read_table
 from cartwheel.llm.decontamination import contamination
 from cartwheel.llm.licenses import license_notices
+from cartwheel.llm.manifest import folded, merkle_manifest, proof_digest, row_digest
 from cartwheel.llm.near_duplicates import near_duplicate_classes
 from cartwheel.llm.packing import pack_sequences, token_pieces
 from cartwheel.llm.page_text import main_text
 from cartwheel.llm.quality_rules import fit_quality_rules
 from cartwheel.llm.repeated_text import remove_repeated_text
 from cartwheel.llm.secrets import KINDS, spans_by_document
+from cartwheel.llm.shingle_join import similar_components
 from cartwheel.llm.toxicity import fit_toxicity, score_toxicity
 from cartwheel.llm.vector_search import nearest_neighbours
+from cartwheel.llm.whitening import whiten
 
 # A document counts as positive from this score on.
 POSITIVE_SCORE = 0.3
@@ -117,3 +120,59 @@ def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what is left without byte strings that stood earlier in the corpus."""
     left = remove_repeated_text(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest and proof of every document, with a trial: texts of about half of them lose their line breaks.
+
+    Where a text had none, the document still verifies.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    digest = lambda text: row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    altered = F.when(fold("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"), digest(altered).alias("altered"))
+    before, after = F.col("before"), F.col("after")
+    return (
+        merkle_manifest(leaves, "source", "doc_id", "leaf")
+        .withColumn("folded_root", folded(F.col("altered"), before, after))
+        .select(
+            "doc_id",
+            "leaf",
+            "subroot",
+            "root",
+            proof_digest(before, after).alias("proof_sha256"),
+            "folded_root",
+            (F.col("folded_root") == F.col("root")).alias("verified"),
+        )
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main components of all vectors, whitened, one row per vector and component.
+
+    Entries are first made whole numbers in steps of 1/64, so that sums are exact.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    finite = ~F.exists("embedding", lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    found = whiten(vectors.where(finite).select("vec_id", steps.alias("steps")), "steps")
+    if found is None:
+        schema = (
+            "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, "
+            "identity_error double"
+        )
+        return spark.createDataFrame([], schema)
+    return found.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(found.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(found.explained).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(found.identity_error).alias("identity_error"),
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of every document under links between texts that share 80% of their word shingles."""
+    return similar_components(read_table(spark, data_dir, "documents"))
