@@ -135,12 +135,14 @@ def _placed(rows: DataFrame, size: int, name: str) -> DataFrame:
     """``rows`` (tree, digest, ...), sorted in their partitions, with their place in the tree and its blocks."""
     placed = numbered(rows, name)
     trees = placed.groupBy("tree").agg(F.min("number").alias("first"), F.count("*").alias("leaves"))
+    # Dealt by block, so that the tasks after it share a large tree.
     return (
         placed.join(trees, "tree")
         .withColumn("number", F.col("number") - F.col("first"))
         .withColumn("block", F.floor(F.col("number") / size))
         .withColumn("blocks", F.ceil(F.col("leaves") / size))
         .drop("first", "leaves")
+        .repartition("tree", "block")
     )
 
 

@@ -72,10 +72,10 @@ def choose_matches(size: int, postings: np.ndarray, percent: int) -> tuple[int,
 
 
 def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, text_key, node, size, front, wanted) per row; ``node`` stands for the set, null for an empty one.
+    """(id, doc_id, text_key, node, size, front, wanted) per row; ``node`` stands for the set, null for an empty one.
 
     ``front`` are the set's shingles of smallest hash. A similar set has
-    ``wanted`` of them in its own front.
+    ``wanted`` of them in its own front. ``id`` is a number for the row.
     """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,27 +84,26 @@ def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for text in batch.text:
                 own = shingle_set(text or b"", words)
                 least = least_shared(len(own), percent)
-                front = own[: len(own) - least + 1 + len(own) // 20]
+                front = own[: len(own) - least + 1 + len(own) // 10]
                 node = md5(own.tobytes()).digest() if len(own) else None
-                rows.append((node, len(own), front.view(np.int64), 1 + least // 20))
+                rows.append((node, len(own), front.view(np.int64), 1 + least // 10))
             sets = pd.DataFrame(rows, columns=["node", "size", "front", "wanted"], index=batch.index)
             yield pd.concat([batch[["doc_id", "text_key"]], sets], axis=1)
 
     keyed = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.col("text").cast("binary").alias("text"))
     schema = "doc_id bigint, text_key binary, node binary, size bigint, front array<bigint>, wanted bigint"
-    return keyed.mapInPandas(summarise, schema)
+    return keyed.mapInPandas(summarise, schema).select(F.monotonically_increasing_id().alias("id"), "*")
 
 
 def _sets(texts: DataFrame, words: int) -> DataFrame:
-    """(id, node, size, shingles), one row per different set; ``id`` is a short number for it."""
+    """(id, size, shingles) of every text (id, text)."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own = [shingle_set(text, words) for text in batch.text]
-            yield pd.DataFrame({"node": batch.node, "size": map(len, own), "shingles": [s.view(np.int64) for s in own]})
+            yield pd.DataFrame({"id": batch.id, "size": map(len, own), "shingles": [s.view(np.int64) for s in own]})
 
-    sets = texts.mapInPandas(build, "node binary, size bigint, shingles array<bigint>")
-    return shared_table(sets.select(F.monotonically_increasing_id().alias("id"), "*"), "shingle-sets")
+    return shared_table(texts.mapInPandas(build, "id bigint, size bigint, shingles array<bigint>"), "shingle-sets")
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -197,30 +196,31 @@ def similar_components(docs: DataFrame, percent: int = PERCENT, words: int = SHI
     words, is linked with nothing. Repeated rows all count and are linked.
     """
     summaries = shared_table(_summaries(docs, words, percent), "summaries")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "id", "wanted")).alias("row")
     nodes = shared_table(
-        summaries.where("node is not null")
-        .groupBy("node", "wanted")
-        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"), F.first("front").alias("front")),
-        "different-sets",
+        summaries.where("node is not null").groupBy("node").agg(first).select("node", "row.*"), "different-sets"
     )
-    fronts = nodes.select("node", "wanted", F.explode("front").alias("shingle"))
+    fronts = summaries.select("id", "front").join(nodes.select("id"), "id").select("id", F.explode("front").alias("shingle"))
     shared = fronts.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1").select("shingle")
-    possible = fronts.join(shared, "shingle").groupBy("node", "wanted").count().where("count >= wanted").select("node")
-    wanted = shared_table(nodes.join(possible, "node").select("node", "row.doc_id", "row.text_key"), "sets-with-partners")
+    found = fronts.join(shared, "shingle").groupBy("id").agg(F.count("*").alias("found"))
+    possible = shared_table(
+        nodes.join(found, "id").where("found >= wanted").select("id", "doc_id", "text_key"), "sets-with-partners"
+    )
 
     keyed = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.col("text").cast("binary").alias("text"))
-    source = wanted.select("node", F.col("doc_id").alias("__doc_id"), F.col("text_key").alias("__text_key"))
+    source = possible.withColumnsRenamed({"doc_id": "__doc_id", "text_key": "__text_key"})
     same = (F.col("text_key") == F.col("__text_key")) & F.col("doc_id").eqNullSafe(F.col("__doc_id"))
-    sets = _sets(keyed.join(source, same).dropDuplicates(["node"]).select("node", "text"), words)
+    sets = _sets(keyed.join(source, same).dropDuplicates(["id"]).select("id", "text"), words)
     prefixes = _prefixes(sets, percent)
     links = _similar(_leader_pairs(prefixes), sets, percent)
     remaining = _remaining_pairs(prefixes, connected_components(links), percent)
     components = connected_components(links.union(_similar(remaining, sets, percent)))
 
-    connected = components.withColumnRenamed("node", "id").join(sets.select("id", "node"), "id")
-    first = nodes.select("node", F.col("row.doc_id").alias("first")).join(connected, "node", "left")
-    smallest = first.where("component is not null").groupBy("component").agg(F.min("first").alias("smallest"))
-    named = first.join(smallest, "component", "left").select("node", F.coalesce("smallest", "first").alias("component_id"))
-    return summaries.join(named, "node", "left").select(
+    placed = nodes.select("id", "node", "doc_id").join(components.withColumnRenamed("node", "id"), "id", "left")
+    smallest = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    named = placed.join(smallest, "component", "left").select(
+        "node", F.coalesce("smallest", "doc_id").alias("component_id")
+    )
+    return summaries.select("doc_id", "size", "node").join(named, "node", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
