@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions import day_string, event_day, is_valid_event
 from cartwheel.jobs.common import LANDING_LINES, warehouse
+from cartwheel.operators import daily_metrics as dm
+from cartwheel.operators.restatements import traffic_revisions
 from cartwheel.plans.concurrency import run_concurrently
 from cartwheel.plans.incremental import QUARANTINE, QUARANTINE_SCHEMA, merge_by_key, run_incremental
+from cartwheel.schemas import TRAFFIC
 from cartwheel.sources import landing
 from cartwheel.sources.raw_log import table_path
 
@@ -54,8 +58,8 @@ parsed AS (
     SELECT file_name, line_no, line, arrived_at,
            CASE WHEN skip THEN 'skipped' WHEN wrong_count OR bad_number THEN 'rejected' ELSE 'accepted' END AS status,
            CASE WHEN skip THEN NULL WHEN wrong_count THEN 'field_count' WHEN bad_number THEN 'bad_number' END AS reason,
-           CAST(g[1] AS BIGINT) AS user_id, CAST(g[2] AS BIGINT) AS item_id, CAST(g[3] AS BIGINT) AS category_id,
-           g[4] AS behavior_type, CAST(g[5] AS BIGINT) AS "timestamp"
+           TRY_CAST(g[1] AS BIGINT) AS user_id, TRY_CAST(g[2] AS BIGINT) AS item_id, TRY_CAST(g[3] AS BIGINT) AS category_id,
+           g[4] AS behavior_type, TRY_CAST(g[5] AS BIGINT) AS "timestamp"
     FROM checked WHERE NOT (wrong_count OR bad_number) OR skip
     UNION ALL
     SELECT file_name, line_no, line, arrived_at, 'rejected',
@@ -111,6 +115,19 @@ FROM valid
 LANDING_TO_DETAIL_INCREMENTAL_SQL = _DETAIL_LINES_SQL
 STREAM_LANDING_INGEST_SQL = _DETAIL_LINES_SQL
 
+TRAFFIC_RESTATEMENTS_SQL = _PARSE_SQL + """,
+arrived AS (SELECT *, strftime(CAST(timezone('UTC', arrived_at) AS DATE), '%Y-%m-%d') AS arrival_date FROM valid),
+revisions AS (
+    SELECT d.dt, d.arrival_date, row_number() OVER (PARTITION BY d.dt ORDER BY d.arrival_date) AS revision,
+           count(*) FILTER (WHERE v.behavior_type = 'pv') AS pv, count(DISTINCT v.user_id) AS uv
+    FROM (SELECT DISTINCT dt, arrival_date FROM arrived) d
+    JOIN arrived v ON v.dt = d.dt AND v.arrival_date <= d.arrival_date
+    GROUP BY d.dt, d.arrival_date
+)
+SELECT dt, arrival_date, revision, pv, lag(pv) OVER w AS prev_pv, uv, lag(uv) OVER w AS prev_uv
+FROM revisions WINDOW w AS (PARTITION BY dt ORDER BY arrival_date)
+"""
+
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_landing_lines(spark, table_path(data_dir, LANDING_LINES))
@@ -162,3 +179,19 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_to_detail_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landing deliveries into the detail table in arrival-ordered batches, once per line."""
     return run_incremental(warehouse(spark, data_dir, "landing_to_detail_incremental"), landing_lines(spark, data_dir), INCREMENTAL_BATCHES)
+
+
+def traffic_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision of a day's traffic as late lines arrived; the days' traffic rows are published as of the last one."""
+    wh = warehouse(spark, data_dir, "traffic_restatements")
+    wh.checkpoint_dir()
+    parsed = landing.parsed_landing(landing_lines(spark, data_dir))
+    valid = parsed.where((F.col("status") == landing.ACCEPTED) & is_valid_event())
+    events = valid.select(
+        day_string(event_day(F.col("timestamp"))).alias("dt"),
+        landing.utc_day(F.col("arrived_at")).alias("arrival_date"),
+        "user_id",
+        "behavior_type",
+    ).checkpoint()
+    wh.overwrite_dynamic(dm.traffic_metrics(dm.user_day_activity(events)), TRAFFIC.name)
+    return traffic_revisions(events)
