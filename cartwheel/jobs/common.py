@@ -9,6 +9,8 @@ as a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.clean import clean_events
@@ -33,13 +35,13 @@ def warehouse(spark: SparkSession, data_dir: str, job: str = "") -> Warehouse:
     """The warehouse that ``job`` writes to.
 
     A session that names a warehouse has one for all jobs, which then build on
-    each other's tables. Otherwise every job has a folder of its own, so that
-    no job replaces files that another one's result still has to read.
+    each other's tables. Otherwise every call has a folder of its own, so that
+    no call replaces files that another one's result still has to read.
     """
     shared = Warehouse.for_source(spark, data_dir)
     if not job or spark.conf.get(WAREHOUSE_CONF, None):
         return shared
-    return Warehouse(spark, f"{shared.root}/{job}")
+    return Warehouse(spark, f"{shared.root}/{job}/{uuid.uuid4().hex}", shared=False)
 
 
 # Valid events with their UTC day and hour, for the DuckDB statements that

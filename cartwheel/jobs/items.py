@@ -161,7 +161,7 @@ def item_rank_for_day(spark: SparkSession, data_dir: str, dt: str) -> DataFrame:
     out = items.item_rank(detail(spark, data_dir, dt, dt))
     wh = warehouse(spark, data_dir, "item_rank_for_day")
     wh.overwrite_partition(out, ITEM_RANK.name, dt)
-    return wh.read(ITEM_RANK.name, dt, dt).select(*items.ITEM_RANK_COLUMNS)
+    return wh.result(wh.read(ITEM_RANK.name, dt, dt).select(*items.ITEM_RANK_COLUMNS))
 
 
 def item_rank_one_day(spark: SparkSession, data_dir: str) -> DataFrame:

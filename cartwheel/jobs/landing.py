@@ -9,16 +9,12 @@ from cartwheel.functions import day_string, event_day, is_valid_event
 from cartwheel.jobs.common import LANDING_LINES, warehouse
 from cartwheel.operators import daily_metrics as dm
 from cartwheel.operators.restatements import traffic_revisions
-from cartwheel.plans.concurrency import run_concurrently
-from cartwheel.plans.incremental import QUARANTINE, QUARANTINE_SCHEMA, merge_by_key, run_incremental
+from cartwheel.plans import incremental
 from cartwheel.schemas import TRAFFIC
 from cartwheel.sources import landing
 from cartwheel.sources.raw_log import table_path
 
 INCREMENTAL_BATCHES = 2
-# The typed raw rows of accepted lines, keyed by (file_name, line_no) and
-# partitioned by the delivery day named in the file's folder.
-RAW_LINES = "ods_user_behavior_lines"
 
 # The landing parse in DuckDB, for restating the landing jobs.
 _PARSE_SQL = r"""
@@ -134,36 +130,20 @@ def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse delivered lines into the typed raw log, quarantining rejected lines.
+    """Parse delivered lines into the typed raw log table, quarantining rejected lines.
 
-    The raw table and the quarantine are merged by (file_name, line_no), so a
-    rerun or a redelivered file adds no duplicate line.
+    Lines are told apart by file and number, so a rerun or a redelivered file adds none twice.
     """
     wh = warehouse(spark, data_dir, "ingest_landing_csv")
-    wh.checkpoint_dir()
-    parsed = landing.parsed_landing(landing_lines(spark, data_dir)).checkpoint()
-    raw_rows = landing.accepted_rows(parsed).withColumn("landing_day", landing.landing_day(F.col("file_name")))
-    raw_schema = (
-        "file_name string, line_no bigint, user_id bigint, item_id bigint, category_id bigint, "
-        "behavior_type string, timestamp bigint, landing_day string"
-    )
-    rejects = landing.rejected_lines(parsed).withColumn("landing_day", landing.landing_day(F.col("file_name")))
-    run_concurrently(
-        [
-            lambda: merge_by_key(wh, RAW_LINES, raw_schema, raw_rows, "landing_day", ["file_name", "line_no"]),
-            lambda: merge_by_key(wh, QUARANTINE, QUARANTINE_SCHEMA, rejects, "landing_day", ["file_name", "line_no"]),
-        ]
-    )
-    return spark.read.schema(raw_schema).parquet(wh.path(RAW_LINES)).select(*landing.PARSED_COLUMNS)
+    incremental.run_incremental(wh, landing_lines(spark, data_dir))
+    return wh.result(incremental.raw_lines(wh))
 
 
 def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered lines that cannot be parsed, with the reason; written to the quarantine folder."""
+    """Delivered lines that cannot be parsed, with the reason, as the load put them in quarantine."""
     wh = warehouse(spark, data_dir, "landing_rejects")
-    rejects = landing.rejected_lines(landing.parsed_landing(landing_lines(spark, data_dir)))
-    tagged = rejects.withColumn("landing_day", landing.landing_day(F.col("file_name")))
-    merge_by_key(wh, QUARANTINE, QUARANTINE_SCHEMA, tagged, "landing_day", ["file_name", "line_no"])
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(wh.path(QUARANTINE)).select(*landing.REJECT_COLUMNS)
+    incremental.run_incremental(wh, landing_lines(spark, data_dir))
+    return wh.result(incremental.quarantined_lines(wh))
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +158,9 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_to_detail_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landing deliveries into the detail table in arrival-ordered batches, once per line."""
-    return run_incremental(warehouse(spark, data_dir, "landing_to_detail_incremental"), landing_lines(spark, data_dir), INCREMENTAL_BATCHES)
+    wh = warehouse(spark, data_dir, "landing_to_detail_incremental")
+    incremental.run_incremental(wh, landing_lines(spark, data_dir), INCREMENTAL_BATCHES)
+    return wh.result(incremental.loaded_detail(wh))
 
 
 def traffic_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

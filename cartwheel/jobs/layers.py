@@ -95,14 +95,15 @@ SELECT DISTINCT dt, CAST(dt AS DATE) < DATE '{EXPIRY_AS_OF}' - INTERVAL {EXPIRY_
 
 def clean_detail_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the whole raw log into the day-partitioned detail table (no deduplication)."""
-    return backfill.build_detail(warehouse(spark, data_dir, "clean_detail_backfill"), raw_log(spark, data_dir))
+    wh = warehouse(spark, data_dir, "clean_detail_backfill")
+    return wh.result(backfill.build_detail(wh, raw_log(spark, data_dir)))
 
 
 def clean_detail_day(spark: SparkSession, data_dir: str, dt: str) -> DataFrame:
     """Clean one day into exactly its detail partition, scanning only that day's epoch range."""
     wh = warehouse(spark, data_dir, "clean_detail_day")
     daily.load_detail_day(wh, raw_log(spark, data_dir), dt)
-    return wh.read(DETAIL.name, dt, dt).select(*DETAIL_COLUMNS)
+    return wh.result(wh.read(DETAIL.name, dt, dt).select(*DETAIL_COLUMNS))
 
 
 def clean_detail_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +122,8 @@ def list_loaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
     The table is (re)loaded from the whole raw log first, an idempotent step,
     so the list does not depend on which single-day loads ran before.
     """
-    return quality.list_loaded_days(backfill.build_detail(warehouse(spark, data_dir, "list_loaded_days"), raw_log(spark, data_dir)))
+    wh = warehouse(spark, data_dir, "list_loaded_days")
+    return wh.result(quality.list_loaded_days(backfill.build_detail(wh, raw_log(spark, data_dir))))
 
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +235,7 @@ def _summary_day(spark: SparkSession, data_dir: str, dt: str, with_retention: bo
     out = daily.summary_for_day(detail(spark, data_dir, first, last), dt, with_retention)
     wh = warehouse(spark, data_dir, "summary_day")
     wh.overwrite_partition(out, SUMMARY.name, dt)
-    return wh.read(SUMMARY.name, dt, dt).select(*dm.SUMMARY_COLUMNS)
+    return wh.result(wh.read(SUMMARY.name, dt, dt).select(*dm.SUMMARY_COLUMNS))
 
 
 def daily_summary_provisional(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,13 +250,15 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, build the six metric tables and three reports in order; return the wide report."""
-    return backfill.run_backfill(warehouse(spark, data_dir, "backfill_all_layers"), raw_log(spark, data_dir))
+    wh = warehouse(spark, data_dir, "backfill_all_layers")
+    return wh.result(backfill.run_backfill(wh, raw_log(spark, data_dir)))
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The T+1 run of the run day: its provisional row and the restated row of a week earlier."""
     raw = raw_log(spark, data_dir).where(F.col("timestamp") < F.lit(_day_end_epoch(RUN_DAY)))
-    return daily.run_daily(warehouse(spark, data_dir, "daily_run"), raw, RUN_DAY)
+    wh = warehouse(spark, data_dir, "daily_run")
+    return wh.result(daily.run_daily(wh, raw, RUN_DAY))
 
 
 def _day_end_epoch(dt: str) -> int:

@@ -260,7 +260,7 @@ def restate_retention(spark: SparkSession, data_dir: str, dt: str) -> DataFrame:
     out = dm.retention_metrics(dm.user_day_activity(days)).where(F.col("dt") == F.lit(dt))
     wh = warehouse(spark, data_dir, "restate_retention")
     wh.overwrite_partition(out, RETENTION.name, dt)
-    return wh.read(RETENTION.name, dt, dt).select(*dm.RETENTION_COLUMNS)
+    return wh.result(wh.read(RETENTION.name, dt, dt).select(*dm.RETENTION_COLUMNS))
 
 
 def retention_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,7 +124,7 @@ def rfm_segment_snapshot_for(spark: SparkSession, data_dir: str, as_of: str) ->
     out = rfm.rfm_snapshot(detail(spark, data_dir, end=as_of), as_of)
     wh = warehouse(spark, data_dir, "rfm_segment_snapshot_for")
     wh.overwrite_partition(out, RFM.name, as_of)
-    return wh.read(RFM.name, as_of, as_of).select(*rfm.RFM_COLUMNS)
+    return wh.result(wh.read(RFM.name, as_of, as_of).select(*rfm.RFM_COLUMNS))
 
 
 def rfm_segment_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

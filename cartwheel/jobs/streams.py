@@ -31,19 +31,23 @@ __all__ = ["STREAM_LANDING_INGEST_SQL"]
 
 def stream_traffic_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily PV, UV and purchases from the behaviour log read as a stream."""
-    return queries.traffic_by_day(spark, warehouse(spark, data_dir, "stream_traffic_by_day"), table_path(data_dir, BEHAVIOR_LOG))
+    wh = warehouse(spark, data_dir, "stream_traffic_by_day")
+    return wh.result(queries.traffic_by_day(spark, wh, table_path(data_dir, BEHAVIOR_LOG)))
 
 
 def stream_hourly_behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tumbling one-hour windows of events and distinct users per behaviour, from the log stream."""
-    return queries.hourly_behavior_counts(spark, warehouse(spark, data_dir, "stream_hourly_behavior_counts"), table_path(data_dir, BEHAVIOR_LOG))
+    wh = warehouse(spark, data_dir, "stream_hourly_behavior_counts")
+    return wh.result(queries.hourly_behavior_counts(spark, wh, table_path(data_dir, BEHAVIOR_LOG)))
 
 
 def stream_user_buy_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's purchase count and first and last purchase day, kept up to date from the stream."""
-    return queries.user_buy_state(spark, warehouse(spark, data_dir, "stream_user_buy_state"), table_path(data_dir, BEHAVIOR_LOG))
+    wh = warehouse(spark, data_dir, "stream_user_buy_state")
+    return wh.result(queries.user_buy_state(spark, wh, table_path(data_dir, BEHAVIOR_LOG)))
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous ingest of landing lines into line-keyed detail rows with restartable progress."""
-    return queries.landing_ingest(spark, warehouse(spark, data_dir, "stream_landing_ingest"), table_path(data_dir, LANDING_LINES))
+    wh = warehouse(spark, data_dir, "stream_landing_ingest")
+    return wh.result(queries.landing_ingest(spark, wh, table_path(data_dir, LANDING_LINES)))

@@ -113,9 +113,13 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def detail_lines(parsed: DataFrame) -> DataFrame:
     """Valid accepted lines as detail rows keyed by (file_name, line_no)."""
-    rows = accepted_rows(parsed).where(is_valid_event())
+    return detail_rows(accepted_rows(parsed))
+
+
+def detail_rows(accepted: DataFrame) -> DataFrame:
+    """The valid ones of typed raw rows as detail rows keyed by (file_name, line_no)."""
     day = day_string(event_day(F.col("timestamp")))
-    return rows.select(
+    return accepted.where(is_valid_event()).select(
         "file_name",
         "line_no",
         "user_id",

@@ -13,13 +13,18 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.schemas import TABLES_BY_NAME, TableSpec
+from cartwheel.schemas import EXPIRING_TABLES, TABLES_BY_NAME, TableSpec
 
 WAREHOUSE_CONF = "spark.cartwheel.warehouse"
+# Up to which day each table's partitions have expired.
+EXPIRED = "meta_expired_partitions"
+EXPIRED_SCHEMA = "table_name string, first_kept_dt string"
 
 
 def _strip_scheme(path: str) -> str:
@@ -60,11 +65,12 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback_root: str) -> str:
 
 
 class Warehouse:
-    """Handle on one warehouse root."""
+    """Handle on one warehouse root; ``shared`` says whether other runs write to it as well."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, shared: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.shared = shared
 
     @classmethod
     def for_source(cls, spark: SparkSession, data_dir: str) -> Warehouse:
@@ -78,25 +84,41 @@ class Warehouse:
         return ensure_checkpoint_dir(self.spark, self.root)
 
     # -- reads -----------------------------------------------------------
-    def exists(self, table: str) -> bool:
-        return os.path.isdir(_strip_scheme(self.path(table))) or self._exists_remote(table)
+    def read_if_there(self, table: str, schema) -> DataFrame:
+        """Any table of the warehouse with the given schema; empty if nothing has been written to it."""
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(table))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
-    def _exists_remote(self, table: str) -> bool:
+    def exists(self, table: str) -> bool:
         try:
-            self.spark.read.schema(self._spec(table).schema).parquet(self.path(table)).limit(0).collect()
-            return True
-        except Exception:
+            self.spark.read.schema(self._spec(table).schema).parquet(self.path(table))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
+        return True
+
+    def first_kept_day(self, table: str) -> str | None:
+        """The day before which the table's partitions have expired, if any have."""
+        if self._spec(table) not in EXPIRING_TABLES:
+            return None
+        expired = self.read_if_there(EXPIRED, EXPIRED_SCHEMA).where(F.col("table_name") == table)
+        return expired.agg(F.max("first_kept_dt")).first()[0]
 
     def _spec(self, table: str) -> TableSpec:
         return TABLES_BY_NAME[table]
 
     def read(self, table: str, start: str | None = None, end: str | None = None, schema=None) -> DataFrame:
-        """Read a table, optionally only days ``start`` to ``end`` (inclusive)."""
+        """Read a table without its expired days, optionally only days ``start`` to ``end`` (inclusive)."""
         schema = schema or self._spec(table).schema
         df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
-        if start is not None:
-            df = df.where(F.col("dt") >= F.lit(start))
+        for first in (start, self.first_kept_day(table)):
+            if first is not None:
+                df = df.where(F.col("dt") >= F.lit(first))
         if end is not None:
             df = df.where(F.col("dt") <= F.lit(end))
         return df
@@ -132,6 +154,18 @@ class Warehouse:
         writer.parquet(self.path(table))
 
     def publish(self, df: DataFrame, table: str, columns: list[str], start=None, end=None) -> DataFrame:
-        """Write ``df`` with the backfill sink and return the written days, read back."""
+        """Write ``df`` with the backfill sink and return the written days."""
         self.overwrite_dynamic(df, table)
-        return self.read(table, start, end).select(*columns)
+        return self.result(self.read(table, start, end).select(*columns))
+
+    def result(self, df: DataFrame) -> DataFrame:
+        """``df`` as a result that later runs leave alone.
+
+        In a shared warehouse they may replace the files that ``df`` reads,
+        so its rows are copied to a folder of their own.
+        """
+        if not self.shared:
+            return df
+        path = self.path(f"results/{uuid.uuid4().hex}")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)

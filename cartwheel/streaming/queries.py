@@ -3,10 +3,10 @@
 Every query checkpoints its offsets and state under the warehouse, runs with
 the ``availableNow`` trigger (process what has arrived, then stop; a later
 run continues from the checkpoint), and never drops a row for lateness:
-aggregates keep their state without a watermark and publish changed keys
-through the idempotent upsert sink. Exact distinct counts, which a single
+aggregates keep their state without a watermark and write the rows that
+changed, one folder per micro-batch. Exact distinct counts, which a single
 streaming aggregate cannot produce, come from keeping the state at the
-(group, user) grain and counting rows of the upserted table.
+(group, user) grain and counting the newest rows of the written table.
 """
 
 from __future__ import annotations
@@ -19,15 +19,14 @@ from cartwheel.operators.clean import clean_events
 from cartwheel.schemas import RAW_SCHEMA
 from cartwheel.sources import landing
 from cartwheel.sources.warehouse import Warehouse
-from cartwheel.streaming.sinks import read_or_empty, upsert_batches
+from cartwheel.streaming.sinks import newest_rows, write_changes
 
 USER_DAY_TABLE = "stream_user_day_counts"
 USER_DAY_SCHEMA = "dt string, user_id bigint, pv bigint, buy bigint"
 HOURLY_TABLE = "stream_hour_behavior_user_counts"
-HOURLY_SCHEMA = "window_start timestamp, behavior_type string, user_id bigint, events bigint, dt string"
+HOURLY_SCHEMA = "window_start timestamp, behavior_type string, user_id bigint, events bigint"
 BUY_STATE_TABLE = "stream_user_buy_state"
-BUY_STATE_SCHEMA = "user_id bigint, buy_cnt bigint, first_buy_dt string, last_buy_dt string, bucket int"
-BUY_STATE_BUCKETS = 16
+BUY_STATE_SCHEMA = "user_id bigint, buy_cnt bigint, first_buy_dt string, last_buy_dt string"
 STREAM_DETAIL_TABLE = "stream_detail_lines"
 STREAM_REJECTS_TABLE = "stream_quarantine_rejects"
 REDELIVERY_HORIZON = "3 days"
@@ -59,9 +58,9 @@ def traffic_by_day(spark: SparkSession, wh: Warehouse, log_path: str) -> DataFra
         count_where(F.col("behavior_type") == PV).alias("pv"),
         count_where(F.col("behavior_type") == BUY).alias("buy"),
     )
-    sink = upsert_batches(wh, USER_DAY_TABLE, USER_DAY_SCHEMA, ["dt", "user_id"], "dt")
+    sink = write_changes(wh, USER_DAY_TABLE)
     _run(per_user.writeStream.outputMode("update").foreachBatch(sink), wh, "traffic_by_day")
-    table = read_or_empty(wh, USER_DAY_TABLE, USER_DAY_SCHEMA)
+    table = newest_rows(wh, USER_DAY_TABLE, USER_DAY_SCHEMA, ["dt", "user_id"])
     return table.groupBy("dt").agg(
         F.sum("pv").cast("long").alias("pv"), F.count(F.lit(1)).cast("long").alias("uv"), F.sum("buy").cast("long").alias("buy_cnt")
     )
@@ -74,28 +73,25 @@ def hourly_behavior_counts(spark: SparkSession, wh: Warehouse, log_path: str) ->
     per_user = rows.groupBy(hour.alias("window_start"), "behavior_type", "user_id").agg(
         F.count(F.lit(1)).cast("long").alias("events")
     )
-    per_user = per_user.withColumn("dt", landing.utc_day(F.col("window_start")))
-    sink = upsert_batches(wh, HOURLY_TABLE, HOURLY_SCHEMA, ["window_start", "behavior_type", "user_id"], "dt")
+    sink = write_changes(wh, HOURLY_TABLE)
     _run(per_user.writeStream.outputMode("update").foreachBatch(sink), wh, "hourly_behavior_counts")
-    table = read_or_empty(wh, HOURLY_TABLE, HOURLY_SCHEMA)
+    table = newest_rows(wh, HOURLY_TABLE, HOURLY_SCHEMA, ["window_start", "behavior_type", "user_id"])
     return table.groupBy("window_start", "behavior_type").agg(
         F.sum("events").cast("long").alias("events"), F.count(F.lit(1)).cast("long").alias("users")
     )
 
 
 def user_buy_state(spark: SparkSession, wh: Warehouse, log_path: str) -> DataFrame:
-    """Per buyer: purchase count and first and last purchase day, upserted as they change."""
+    """Per buyer: purchase count and first and last purchase day, kept up to date."""
     detail = clean_events(read_stream_files(spark, log_path, RAW_SCHEMA))
     per_user = (
         detail.where(F.col("behavior_type") == BUY)
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).cast("long").alias("buy_cnt"), F.min("dt").alias("first_buy_dt"), F.max("dt").alias("last_buy_dt"))
-        .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(BUY_STATE_BUCKETS)).cast("int"))
     )
-    sink = upsert_batches(wh, BUY_STATE_TABLE, BUY_STATE_SCHEMA, ["user_id"], "bucket")
+    sink = write_changes(wh, BUY_STATE_TABLE)
     _run(per_user.writeStream.outputMode("update").foreachBatch(sink), wh, "user_buy_state")
-    table = read_or_empty(wh, BUY_STATE_TABLE, BUY_STATE_SCHEMA)
-    return table.select("user_id", "buy_cnt", "first_buy_dt", "last_buy_dt")
+    return newest_rows(wh, BUY_STATE_TABLE, BUY_STATE_SCHEMA, ["user_id"])
 
 
 def landing_ingest(spark: SparkSession, wh: Warehouse, landing_path: str) -> DataFrame:

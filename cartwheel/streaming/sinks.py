@@ -1,62 +1,38 @@
-"""Idempotent upsert sink for streaming aggregates.
+"""Restart-safe sink for streaming aggregates.
 
 A streaming aggregate in update mode emits, per micro-batch, the keys whose
-totals changed, with their full new totals. Upserting those rows (replace
-the row of each key, keep the others) is idempotent, so replaying a batch
-after a failure leaves the table as it was: together with the query's
-checkpointed offsets and state this gives exactly-once results.
-
-Only the partitions the batch touches are rewritten. The touched rows are
-checkpointed before the overwrite because the write replaces the files the
-merge reads.
+totals changed, with their full new totals. Every micro-batch is written to a
+folder named by its id. Spark repeats an unfinished micro-batch with the same
+id and rows after a restart, which replaces that folder and nothing else. The
+table is read as the newest row of each key, so together with the query's
+checkpointed offsets and state every event counts once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.sources.warehouse import Warehouse
 
 
-def read_or_empty(wh: Warehouse, table: str, schema: str) -> DataFrame:
-    try:
-        df = wh.spark.read.schema(schema).parquet(wh.path(table))
-        df.limit(0).collect()
-        return df
-    except AnalysisException:
-        return wh.spark.createDataFrame([], schema)
-
-
-def upsert_by_key(
-    wh: Warehouse,
-    table: str,
-    schema: str,
-    changes: DataFrame,
-    keys: Sequence[str],
-    partition_col: str,
-) -> None:
-    """Replace the rows of ``changes``' keys (insert new keys) in the partitions they touch."""
-    touched = [r[0] for r in changes.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    existing = read_or_empty(wh, table, schema).where(F.col(partition_col).isin(touched))
-    kept = existing.join(changes.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(changes.select(*existing.columns))
-    wh.checkpoint_dir()
-    wh.overwrite_dynamic(merged.checkpoint(), table, partition_col)
-
-
-def upsert_batches(wh: Warehouse, table: str, schema: str, keys: Sequence[str], partition_col: str):
-    """A ``foreachBatch`` function that upserts each micro-batch into ``table``."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # The upsert runs two actions on the batch (touched partitions, then the
-        # merge); checkpointing it first computes the micro-batch only once.
-        wh.checkpoint_dir()
-        upsert_by_key(wh, table, schema, batch.checkpoint(), keys, partition_col)
+def write_changes(wh: Warehouse, table: str):
+    """A ``foreachBatch`` function that writes each micro-batch's changed rows to ``table``."""
+
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(f"{wh.path(table)}/batch={batch_id}")
 
     return handle
+
+
+def newest_rows(wh: Warehouse, table: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The row of each key from the latest micro-batch that changed it."""
+    rows = wh.read_if_there(table, f"{schema}, batch bigint")
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    return (
+        rows.groupBy(*keys)
+        .agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+        .select(*keys, *(f"newest.{c}" for c in values))
+    )
