@@ -28,6 +28,8 @@ SELECT DISTINCT dt, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), CAST(NULL AS BIG
 FROM valid WHERE dt NOT IN (SELECT dt FROM valid WHERE behavior_type = 'buy')
 """)
 
+ITEM_RANKS_SQL = with_valid(_ITEM_COUNTS + "\nSELECT dt, item_id, buy_cnt, buy_user_cnt, item_rank FROM ranked")
+
 ITEM_RANK_ONE_DAY_SQL = with_valid(_ITEM_COUNTS + f"""
 SELECT dt, item_id, buy_cnt, buy_user_cnt, item_rank FROM ranked WHERE dt = '{RANKED_DAY}'
 """)

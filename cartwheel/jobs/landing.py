@@ -17,7 +17,7 @@ from cartwheel.sources.raw_log import table_path
 INCREMENTAL_BATCHES = 2
 
 # The landing parse in DuckDB, for restating the landing jobs.
-_PARSE_SQL = r"""
+PARSE_SQL = r"""
 WITH dist AS (
     SELECT file_name, line_no, min(line) AS line, min(arrived_at) AS arrived_at
     FROM landing_lines GROUP BY file_name, line_no
@@ -71,16 +71,16 @@ valid AS (
       AND behavior_type IN ('pv', 'fav', 'cart', 'buy') AND "timestamp" > 0
 )"""
 
-INGEST_LANDING_CSV_SQL = _PARSE_SQL + """
+INGEST_LANDING_CSV_SQL = PARSE_SQL + """
 SELECT file_name, line_no, user_id, item_id, category_id, behavior_type, "timestamp"
 FROM parsed WHERE status = 'accepted'
 """
 
-LANDING_REJECTS_SQL = _PARSE_SQL + """
+LANDING_REJECTS_SQL = PARSE_SQL + """
 SELECT file_name, line_no, line, reason FROM parsed WHERE status = 'rejected'
 """
 
-LANDING_FILE_AUDIT_SQL = _PARSE_SQL + """,
+LANDING_FILE_AUDIT_SQL = PARSE_SQL + """,
 deliveries AS (
     SELECT file_name, count(DISTINCT arrived_at) AS deliveries, min(arrived_at) AS first_arrived_at,
            max(arrived_at) AS last_arrived_at
@@ -97,21 +97,21 @@ SELECT d.file_name, d.deliveries, d.first_arrived_at, d.last_arrived_at, o.lines
 FROM deliveries d JOIN outcomes o ON o.file_name = d.file_name
 """
 
-LATE_ARRIVAL_REPORT_SQL = _PARSE_SQL + """
+LATE_ARRIVAL_REPORT_SQL = PARSE_SQL + """
 SELECT strftime(CAST(timezone('UTC', arrived_at) AS DATE), '%Y-%m-%d') AS arrival_date, dt,
        CAST(CAST(timezone('UTC', arrived_at) AS DATE) - CAST(dt AS DATE) AS INTEGER) AS lag_days,
        count(*) AS lines
 FROM valid GROUP BY 1, 2, 3
 """
 
-_DETAIL_LINES_SQL = _PARSE_SQL + """
+_DETAIL_LINES_SQL = PARSE_SQL + """
 SELECT file_name, line_no, user_id, item_id, category_id, behavior_type, dt AS event_date, event_hour, dt
 FROM valid
 """
 LANDING_TO_DETAIL_INCREMENTAL_SQL = _DETAIL_LINES_SQL
 STREAM_LANDING_INGEST_SQL = _DETAIL_LINES_SQL
 
-TRAFFIC_RESTATEMENTS_SQL = _PARSE_SQL + """,
+TRAFFIC_RESTATEMENTS_SQL = PARSE_SQL + """,
 arrived AS (SELECT *, strftime(CAST(timezone('UTC', arrived_at) AS DATE), '%Y-%m-%d') AS arrival_date FROM valid),
 revisions AS (
     SELECT d.dt, d.arrival_date, row_number() OVER (PARTITION BY d.dt ORDER BY d.arrival_date) AS revision,

@@ -139,7 +139,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- the wide report ----------------------------------------------------------
 
-_SUMMARY_CTES = """
+SUMMARY_CTES = """
 WITH ud AS (
     SELECT dt, user_id,
            count(*) FILTER (WHERE behavior_type = 'pv') AS pv_cnt,
@@ -198,7 +198,7 @@ SELECT dt, pv, uv, visit_depth, bounce_rate, pv_uv, fav_cart_uv, buy_uv, pv_2_fa
 FROM summary"""
 
 
-def _bounded(sql: str, last_day: str) -> str:
+def bounded(sql: str, last_day: str) -> str:
     """Restrict the ``valid`` CTE to days up to ``last_day``."""
     return sql.replace(
         "AND behavior_type IN ('pv', 'fav', 'cart', 'buy') AND \"timestamp\" > 0\n)",
@@ -208,15 +208,15 @@ def _bounded(sql: str, last_day: str) -> str:
     )
 
 
-DAILY_SUMMARY_BACKFILL_SQL = with_valid(_SUMMARY_CTES + "\nSELECT * FROM summary")
+DAILY_SUMMARY_BACKFILL_SQL = with_valid(SUMMARY_CTES + "\nSELECT * FROM summary")
 BACKFILL_ALL_LAYERS_SQL = DAILY_SUMMARY_BACKFILL_SQL
-DAILY_SUMMARY_PROVISIONAL_SQL = _bounded(
-    with_valid(_SUMMARY_CTES + _PROVISIONAL_SELECT + f"\nWHERE dt = '{PROVISIONAL_DAY}'"), PROVISIONAL_DAY
+DAILY_SUMMARY_PROVISIONAL_SQL = bounded(
+    with_valid(SUMMARY_CTES + _PROVISIONAL_SELECT + f"\nWHERE dt = '{PROVISIONAL_DAY}'"), PROVISIONAL_DAY
 )
-DAILY_SUMMARY_REFRESH_SQL = with_valid(_SUMMARY_CTES + f"\nSELECT * FROM summary WHERE dt = '{REFRESHED_DAY}'")
-DAILY_RUN_SQL = _bounded(
+DAILY_SUMMARY_REFRESH_SQL = with_valid(SUMMARY_CTES + f"\nSELECT * FROM summary WHERE dt = '{REFRESHED_DAY}'")
+DAILY_RUN_SQL = bounded(
     with_valid(
-        _SUMMARY_CTES
+        SUMMARY_CTES
         + _PROVISIONAL_SELECT
         + f"\nWHERE dt = '{RUN_DAY}'\nUNION ALL\nSELECT * FROM summary WHERE dt = '{shift_day(RUN_DAY, -7)}'"
     ),
@@ -358,12 +358,17 @@ def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the 30-day lifetime as of the run date to the metric and report tables."""
+    """Apply the 30-day lifetime as of the run date to the metric and report tables.
+
+    A warehouse without tables is built first.
+    """
     wh = warehouse(spark, data_dir, "expire_partitions")
-    days = clean_events(raw_log(spark, data_dir)).select("dt").distinct()
-    plan = quality.expiry_plan(days, EXPIRY_AS_OF, EXPIRY_DAYS)
+    raw = raw_log(spark, data_dir)
+    if not wh.exists(SUMMARY.name):
+        backfill.run_backfill(wh, raw)
     drop_expired(wh, EXPIRY_AS_OF, EXPIRY_DAYS)
-    return plan
+    days = wh.read(DETAIL.name).select("dt").distinct()
+    return wh.result(quality.expiry_plan(days, EXPIRY_AS_OF, EXPIRY_DAYS))
 
 
 def sample_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:

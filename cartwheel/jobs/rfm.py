@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.jobs.common import detail, warehouse, with_valid
 from cartwheel.operators import rfm
+from cartwheel.plans.buyer_days import merge_days, states_by_merge
 from cartwheel.plans.state_merge import merge_buyer_state, segment_state
 from cartwheel.schemas import RFM, RFM_COUNTS
 
@@ -165,6 +166,41 @@ def rfm_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_state(state)
 
 
+# A day that arrives late, after the others up to LATE_UNTIL, and one that is merged a second time at the end.
+LATE_DAY, LATE_UNTIL, REPLAYED_DAY = "2026-09-10", "2026-09-20", "2026-09-15"
+
+RFM_STATE_DAILY_MERGE_SQL = with_valid(f"""
+WITH days AS (SELECT DISTINCT dt FROM valid),
+queue AS (
+    SELECT dt, CASE WHEN dt = '{LATE_DAY}' THEN '{LATE_UNTIL}' ELSE dt END AS due, dt = '{LATE_DAY}' AS late, false AS again FROM days
+    UNION ALL SELECT dt, dt, false, true FROM days WHERE dt = '{REPLAYED_DAY}'
+),
+merges AS (SELECT row_number() OVER (ORDER BY again, due, late) AS merge_no, dt AS merged_dt FROM queue),
+states AS (
+    SELECT m.merge_no, m.merged_dt, b.user_id, max(b.dt) AS last_buy_dt, count(*) AS f_value
+    FROM merges m JOIN valid b ON b.behavior_type = 'buy'
+         AND b.dt IN (SELECT e.merged_dt FROM merges e WHERE e.merge_no <= m.merge_no)
+    GROUP BY 1, 2, 3
+),
+aged AS (
+    SELECT *, CAST((SELECT max(e.merged_dt) FROM merges e WHERE e.merge_no <= s.merge_no) AS DATE) - CAST(last_buy_dt AS DATE) AS r_value
+    FROM states s
+)
+SELECT merge_no, merged_dt, user_id, last_buy_dt, f_value, r_value, {_LABEL_SQL} AS segment_label FROM aged
+""")
+
+
+def rfm_state_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer state after each day's merge, with one day merged late and one merged twice."""
+    wh = warehouse(spark, data_dir, "rfm_state_daily_merge")
+    events = detail(spark, data_dir)
+    days = sorted(r.dt for r in events.select("dt").distinct().collect())
+    due = lambda dt: (LATE_UNTIL, 1) if dt == LATE_DAY else (dt, 0)
+    merge_days(wh, events, sorted(days, key=due))
+    merge_days(wh, events, [dt for dt in days if dt == REPLAYED_DAY])
+    return wh.result(states_by_merge(wh))
+
+
 REPURCHASE_INTERVAL_DISTRIBUTION_SQL = with_valid("""
 WITH days AS (SELECT DISTINCT user_id, CAST(dt AS DATE) AS d FROM valid WHERE behavior_type = 'buy'),
 gaps AS (

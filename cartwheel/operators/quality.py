@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions import safe_ratio, unix_day
+from cartwheel.functions import PV, safe_ratio, shift_day, unix_day
 
 log = logging.getLogger(__name__)
 
@@ -22,15 +22,14 @@ class QualityAlert(RuntimeError):
     """A quality rule failed."""
 
 
-def raise_on_failure(findings: DataFrame, rule: str, key: str, strict: bool = False) -> list:
-    """Alert on rows whose ``passed`` is false.
+def raise_on_failure(findings: DataFrame, rule: str, *key: str, strict: bool = False) -> list:
+    """Alert on rows whose ``passed`` is false, naming every one of them.
 
-    Only failed rows are fetched, and at most 100 of them: the findings
-    table itself is small (one row per day, column or table), and the alert
-    only needs examples. With ``strict`` the alert is raised as an exception,
-    otherwise it is logged.
+    Findings have one row per day, column or table, so the failed ones are
+    few. With ``strict`` the alert is raised as an exception, otherwise it is
+    logged.
     """
-    failed = findings.where(~F.col("passed")).select(key).limit(100).collect()
+    failed = findings.where(~F.col("passed")).select(F.concat_ws(" ", *key)).collect()
     if failed:
         message = f"quality rule {rule} failed for {[r[0] for r in failed]}"
         if strict:
@@ -92,6 +91,40 @@ def check_not_empty(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out.withColumn("passed", F.col("row_count") > 0)
 
 
+def check_day(detail: DataFrame, raw: DataFrame, tables: Mapping[str, DataFrame], dt: str, limit: float = 0.5) -> DataFrame:
+    """The three rules for day ``dt``: one row per check with rule, target, value and passed.
+
+    ``volatility`` compares PV and UV of ``detail`` with the day before; a
+    value that has nothing to be compared with is null. ``null_rate`` looks at
+    the key columns of ``raw`` and ``row_count`` at each of ``tables``; both
+    hold rows of ``dt`` alone.
+    """
+    before = shift_day(dt, -1)
+    of = lambda day: F.col("dt") == day
+    views = lambda day: F.count_if(of(day) & (F.col("behavior_type") == PV))
+    users = lambda day: F.count_distinct(F.when(of(day), F.col("user_id")))
+    moved = detail.where(F.col("dt").isin(before, dt)).agg(
+        F.count_if(of(before)).alias("rows_before"),
+        F.array(
+            *(
+                F.struct(F.lit(name).alias("target"), figure(dt).alias("now"), figure(before).alias("before"))
+                for name, figure in (("pv", views), ("uv", users))
+            )
+        ).alias("figures"),
+    )
+    change = F.when(F.col("before") > 0, F.abs(F.col("now") - F.col("before")) / F.col("before"))
+    volatility = moved.select("rows_before", F.inline("figures")).select(
+        F.lit("volatility").alias("rule"),
+        "target",
+        change.alias("value"),
+        F.when(F.col("rows_before") == 0, True).otherwise(F.coalesce(change <= limit, F.col("now") == 0)).alias("passed"),
+    )
+    keys = ("user_id", "item_id", "category_id", "behavior_type")
+    nulls = check_not_null(raw, keys).select(F.lit("null_rate"), "column_name", "null_rate", "passed")
+    rows = check_not_empty(tables).select(F.lit("row_count"), "table_name", F.col("row_count").cast("double"), "passed")
+    return volatility.union(nulls).union(rows)
+
+
 def duplicate_event_report(raw_valid: DataFrame) -> DataFrame:
     """Per day: valid rows, distinct five-column tuples, and the repeats between them."""
     per_tuple = raw_valid.groupBy("dt", "user_id", "item_id", "category_id", "behavior_type", "timestamp").agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,3 +77,25 @@ def dashboard_feeds(summary: DataFrame, segment_counts: DataFrame, top: DataFram
         "segment_share": rfm_segment_share(segment_counts),
         "top_items": top.orderBy("dt", "item_rank", "item_id"),
     }
+
+
+def dashboard_points(feeds: dict[str, DataFrame]) -> DataFrame:
+    """The :func:`dashboard_feeds` as one long table: chart, dt, series, value."""
+
+    def points(chart: str, feed: DataFrame, **series) -> DataFrame:
+        pairs = [F.struct(F.lit(name).alias("series"), F.col(c).cast("double").alias("value")) for name, c in series.items()]
+        return feed.select(F.lit(chart).alias("chart"), "dt", F.inline(F.array(*pairs)))
+
+    def named(chart: str, feed: DataFrame, series: str, value: str) -> DataFrame:
+        return feed.select(F.lit(chart), "dt", F.col(series).cast("string"), F.col(value).cast("double"))
+
+    rates = {"pv_2_fav_cart": "pv_2_fav_cart_pct", "fav_cart_2_buy": "fav_cart_2_buy_pct", "overall": "overall_pct"}
+    charts = [
+        points("traffic", feeds["pv_uv_trend"], pv="pv", uv="uv"),
+        points("funnel", feeds["funnel_percent"], **rates),
+        named("retention", feeds["retention_curve"], "offset_days", "retention"),
+        points("repurchase", feeds["repurchase_trend"], repurchase_rate="repurchase_rate"),
+        named("segments", feeds["segment_share"], "segment_label", "share"),
+        named("top_items", feeds["top_items"], "item_id", "buy_cnt"),
+    ]
+    return reduce(DataFrame.union, charts)

@@ -16,14 +16,16 @@ instead of re-reading the detail layer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartwheel.operators import daily_metrics as dm
-from cartwheel.operators import items, reports, rfm
+from cartwheel.operators import items, quality, reports, rfm
 from cartwheel.operators.clean import DETAIL_COLUMNS, clean_events
 from cartwheel.schemas import (
     DETAIL,
     FUNNEL,
     ITEM_RANK,
+    RAW,
     REPURCHASE,
     RETENTION,
     RFM,
@@ -31,6 +33,7 @@ from cartwheel.schemas import (
     SUMMARY,
     TOP_ITEMS,
     TRAFFIC,
+    WAREHOUSE_TABLES,
 )
 from cartwheel.plans.concurrency import run_concurrently
 from cartwheel.sources.warehouse import Warehouse
@@ -83,6 +86,24 @@ def build_reports(wh: Warehouse, metrics: dict[str, DataFrame]) -> DataFrame:
     return wh.read(SUMMARY.name).select(*dm.SUMMARY_COLUMNS)
 
 
+def check_warehouse(wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """Failed checks on a built warehouse (rule, target): volatile days, nulls in ``raw``, empty tables.
+
+    All of them go into one alert.
+    """
+    tables = {t.name: raw if t is RAW else wh.read(t.name) for t in WAREHOUSE_TABLES}
+    findings = (
+        quality.check_volatility(wh.read(TRAFFIC.name))
+        .select(F.lit("volatility").alias("rule"), F.col("dt").alias("target"), "passed")
+        .union(quality.check_not_null(raw, RAW.column_names).select(F.lit("nulls"), "column_name", "passed"))
+        .union(quality.check_not_empty(tables).select(F.lit("rows"), "table_name", "passed"))
+    )
+    wh.checkpoint_dir()
+    failed = findings.where(~F.col("passed")).checkpoint()
+    quality.raise_on_failure(failed, "of the warehouse", "rule", "target")
+    return failed.drop("passed")
+
+
 def run_backfill(wh: Warehouse, raw: DataFrame) -> DataFrame:
     """Clean, build every metric table and report, and return the wide report."""
     detail = build_detail(wh, raw)

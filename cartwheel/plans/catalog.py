@@ -3,18 +3,22 @@
 The Parquet folders are registered as external tables of one database, so
 SQL users can query them by name, list their partitions and apply the
 table lifetime. Registration is idempotent (``IF NOT EXISTS``) and picks up
-the partitions already on disk.
+the partitions already on disk, apart from expired ones: the warehouse keeps
+a record of the lifetime applied to each table, which reads by path respect
+as well.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions import shift_day
 from cartwheel.schemas import EXPIRING_TABLES, WAREHOUSE_TABLES
-from cartwheel.sources.warehouse import Warehouse
+from cartwheel.sources.warehouse import EXPIRED, EXPIRED_SCHEMA, Warehouse
 
 
 def database_name(wh: Warehouse) -> str:
@@ -35,9 +39,17 @@ def register_tables(wh: Warehouse) -> str:
         spark.sql(spec.ddl(name, wh.path(spec.name)))
         if spec.partitioned and wh.exists(spec.name):
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            _drop_days_before(spark, name, wh.first_kept_day(spec.name))
     return db
 
 
+def _drop_days_before(spark: SparkSession, table: str, first_kept: str | None) -> list[str]:
+    old = [d for d in list_partitions(spark, table) if first_kept is not None and d < first_kept]
+    if old:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(f"PARTITION (dt = '{d}')" for d in old))
+    return old
+
+
 def describe_tables(spark: SparkSession, db: str) -> DataFrame:
     """One row per column of every registered table: type, comment, partition flag and table comment."""
     rows = []
@@ -55,24 +67,32 @@ def list_partitions(spark: SparkSession, table: str) -> list[str]:
     return [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
 
 
-def expire_partitions(wh: Warehouse, as_of: str, keep_days: int = 30, include_detail: bool = False) -> dict[str, list[str]]:
+def expire_partitions(wh: Warehouse, as_of: str, keep_days: int = 30) -> dict[str, list[str]]:
     """Drop partitions older than ``as_of - keep_days`` from the metric and report tables.
 
-    The detail table is exempt unless ``include_detail`` (all-time frequency
-    and recency need its full history). Tables are external, so dropping a
-    partition removes it from the catalog and leaves the files to the
-    storage's own lifecycle rules. Returns the dropped days per table.
+    The detail table is exempt (all-time frequency and recency need its full
+    history). Tables are external, so a dropped partition leaves the catalog
+    and its files stay for the storage's own lifecycle rules. The lifetime is
+    recorded first: a run that stops half way is completed by the next
+    registration, and expired days stay gone even if they are written again.
+    Returns the dropped days per table.
     """
     spark = wh.spark
     db = register_tables(wh)
-    cutoff = spark.range(1).select(F.date_format(F.date_sub(F.lit(as_of).cast("date"), keep_days), "yyyy-MM-dd")).first()[0]
-    targets = [t for t in WAREHOUSE_TABLES if t.partitioned and (t in EXPIRING_TABLES or include_detail)]
-    dropped = {}
-    for spec in targets:
-        name = f"{db}.{spec.name}"
-        old = [d for d in list_partitions(spark, name) if d < cutoff]
-        if old:
-            specs = ", ".join(f"PARTITION (dt = '{d}')" for d in old)
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
-        dropped[spec.name] = old
-    return dropped
+    first_kept = shift_day(as_of, -keep_days)
+    record = [(spec.name, first_kept) for spec in EXPIRING_TABLES]
+    wh.append(spark.createDataFrame(record, EXPIRED_SCHEMA), EXPIRED)
+    return {spec.name: _drop_days_before(spark, f"{db}.{spec.name}", first_kept) for spec in EXPIRING_TABLES}
+
+
+def held_days(wh: Warehouse) -> DataFrame:
+    """(table_name, dt, row_count) of every registered day-partitioned table."""
+    db = database_name(wh)
+    counts = [
+        wh.spark.table(f"{db}.{spec.name}").groupBy("dt").count().select(
+            F.lit(spec.name).alias("table_name"), "dt", F.col("count").alias("row_count")
+        )
+        for spec in WAREHOUSE_TABLES
+        if spec.partitioned
+    ]
+    return reduce(DataFrame.union, counts)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import shift_day
 from cartwheel.operators import daily_metrics as dm
-from cartwheel.operators import items, reports, rfm
-from cartwheel.operators.clean import DETAIL_COLUMNS, clean_events
+from cartwheel.operators import items, quality, reports, rfm
+from cartwheel.operators.clean import DETAIL_COLUMNS, clean_events, restrict_to_days
 from cartwheel.plans.concurrency import run_concurrently
 from cartwheel.schemas import (
     DETAIL,
@@ -127,6 +127,17 @@ def restate_retention(wh: Warehouse, base_dt: str) -> None:
     wh.overwrite_partition(out, RETENTION.name, base_dt)
 
 
+def check_daily_run(wh: Warehouse, raw: DataFrame, dt: str) -> DataFrame:
+    """The quality rules on what the run for ``dt`` loaded and wrote, one row per check; failures raise one alert."""
+    written = (DETAIL, TRAFFIC, FUNNEL, REPURCHASE, RFM, ITEM_RANK, SUMMARY, RFM_COUNTS, TOP_ITEMS)
+    detail = wh.read(DETAIL.name, shift_day(dt, -1), dt)
+    tables = {table.name: wh.read(table.name, dt, dt) for table in written}
+    wh.checkpoint_dir()
+    findings = quality.check_day(detail, restrict_to_days(raw, dt, dt), tables, dt).checkpoint()
+    quality.raise_on_failure(findings, f"of the daily run for {dt}", "rule", "target")
+    return findings
+
+
 def run_daily(wh: Warehouse, raw: DataFrame, dt: str) -> DataFrame:
     """The T+1 run for ``dt``; returns the summary rows of ``dt`` and ``dt - 7`` as written."""
     restated = shift_day(dt, -RESTATE_AFTER_DAYS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.jobs import items, landing, layers, metrics, outlets, rfm, streams
+from cartwheel.jobs import items, journeys, landing, layers, metrics, outlets, rfm, runs, streams
 from tests.helpers import assert_same_rows, duckdb_frame
 
 CASES = {
@@ -66,6 +66,15 @@ CASES = {
     "landing_file_audit": (landing.landing_file_audit, landing.LANDING_FILE_AUDIT_SQL),
     "late_arrival_report": (landing.late_arrival_report, landing.LATE_ARRIVAL_REPORT_SQL),
     "landing_to_detail_incremental": (landing.landing_to_detail_incremental, landing.LANDING_TO_DETAIL_INCREMENTAL_SQL),
+    "session_metrics_daily": (journeys.session_metrics_daily, journeys.SESSION_METRICS_DAILY_SQL),
+    "purchase_paths_daily": (journeys.purchase_paths_daily, journeys.PURCHASE_PATHS_DAILY_SQL),
+    "abandoned_carts": (journeys.abandoned_carts, journeys.ABANDONED_CARTS_SQL),
+    "traffic_restatements": (landing.traffic_restatements, landing.TRAFFIC_RESTATEMENTS_SQL),
+    "rfm_state_daily_merge": (rfm.rfm_state_daily_merge, rfm.RFM_STATE_DAILY_MERGE_SQL),
+    "warehouse_from_landing": (runs.warehouse_from_landing, runs.WAREHOUSE_FROM_LANDING_SQL),
+    "daily_run_with_quality_rules": (runs.daily_run_with_quality_rules, runs.DAILY_RUN_WITH_QUALITY_RULES_SQL),
+    "warehouse_after_expiry": (runs.warehouse_after_expiry, runs.WAREHOUSE_AFTER_EXPIRY_SQL),
+    "dashboard_refresh": (runs.dashboard_refresh, runs.DASHBOARD_REFRESH_SQL),
     "stream_traffic_by_day": (streams.stream_traffic_by_day, streams.STREAM_TRAFFIC_BY_DAY_SQL),
     "stream_hourly_behavior_counts": (streams.stream_hourly_behavior_counts, streams.STREAM_HOURLY_BEHAVIOR_COUNTS_SQL),
     "stream_user_buy_state": (streams.stream_user_buy_state, streams.STREAM_USER_BUY_STATE_SQL),
@@ -93,6 +102,12 @@ ODD_CASES = [
     "outlet_revenue_cube",
     "invalid_event_reasons",
     "duplicate_event_report",
+    "session_metrics_daily",
+    "purchase_paths_daily",
+    "abandoned_carts",
+    "traffic_restatements",
+    "rfm_state_daily_merge",
+    "daily_run_with_quality_rules",
     "ingest_landing_csv",
     "landing_file_audit",
     "daily_run",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.jobs import layers, metrics
+from cartwheel.jobs import items, landing, layers, metrics, rfm, streams
 from cartwheel.operators.profiles import funnel_percent
 from cartwheel.sources.warehouse import source_tag
 
@@ -24,6 +24,33 @@ def test_results_stay_readable_while_other_jobs_write(spark, small_dir):
     assert len(_rows(summary)) > 60
 
 
+WRITING_JOBS = [
+    items.item_rank_history,
+    items.item_rank_one_day,
+    landing.ingest_landing_csv,
+    landing.landing_to_detail_incremental,
+    layers.clean_detail_daily,
+    layers.daily_run,
+    layers.daily_summary_backfill,
+    layers.daily_summary_refresh,
+    metrics.retention_restatement,
+    metrics.traffic_metrics_daily,
+    rfm.rfm_segment_snapshot,
+    rfm.rfm_state_merge,
+    streams.stream_user_buy_state,
+]
+
+
+@pytest.mark.parametrize("shared", [False, True])
+def test_a_second_call_leaves_the_first_result_alone(spark, small_dir, request, shared):
+    if shared:
+        request.getfixturevalue("fresh_warehouse")
+    first = [job(spark, small_dir) for job in WRITING_JOBS]
+    second = [job(spark, small_dir) for job in WRITING_JOBS]
+    for job, one, two in zip(WRITING_JOBS, first, second):
+        assert _rows(one) == _rows(two), job.__name__
+
+
 def test_daily_run_is_the_same_after_a_single_day_load(spark, small_dir, fresh_warehouse):
     layers.clean_detail_daily(spark, small_dir)
     after_load = _rows(layers.daily_run(spark, small_dir))
