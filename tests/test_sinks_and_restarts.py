@@ -133,6 +133,7 @@ def test_day_by_day_merge_equals_one_merge(spark, small_dir, fresh_warehouse):
     for d in days:
         state = merge_buyer_state(wh, detail.where(F.col("dt") == d))
     assert _sorted(segment_state(state)) == whole
+    detail.unpersist()
 
 
 def test_stream_restart_does_not_double_count(spark, small_dir, fresh_warehouse):
