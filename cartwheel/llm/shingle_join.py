@@ -72,10 +72,10 @@ def choose_matches(size: int, postings: np.ndarray, percent: int) -> tuple[int,
 
 
 def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, doc_id, text_key, node, size, front, wanted) per row; ``node`` stands for the set, null for an empty one.
+    """(doc_id, text_key, node, size, front, wanted) per row; ``node`` stands for the set, null for an empty one.
 
     ``front`` are the set's shingles of smallest hash. A similar set has
-    ``wanted`` of them in its own front. ``id`` is a number for the row.
+    ``wanted`` of them in its own front.
     """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,7 +92,7 @@ def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     keyed = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.col("text").cast("binary").alias("text"))
     schema = "doc_id bigint, text_key binary, node binary, size bigint, front array<bigint>, wanted bigint"
-    return keyed.mapInPandas(summarise, schema).select(F.monotonically_increasing_id().alias("id"), "*")
+    return keyed.mapInPandas(summarise, schema)
 
 
 def _sets(texts: DataFrame, words: int) -> DataFrame:
@@ -116,18 +116,22 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for size, held in zip(batch["size"], batch.held):
-                postings = np.array([h["count"] for h in held])
+            for size, postings, held in zip(batch["size"], batch.postings, batch.held):
                 matches, length = choose_matches(size, postings, percent)
                 short = len(postings) - least_shared_with_larger(size, percent) + matches
-                rows.append((size - len(held), matches, short, [h["shingle"] for h in held[:length]]))
+                rows.append((size - len(held), matches, short, held[:length]))
             chosen = pd.DataFrame(rows, columns=["own", "matches", "short", "prefix"], index=batch.index)
             yield pd.concat([batch[["id", "size"]], chosen], axis=1)
 
     tokens = sets.select("id", "size", F.explode("shingles").alias("shingle"))
     counts = tokens.groupBy("shingle").agg(F.count("*").alias("count")).where("count > 1")
-    held = F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("held")
-    ranked = tokens.join(counts, "shingle").groupBy("id", "size").agg(held)
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("held")
+    ranked = (
+        tokens.join(counts, "shingle")
+        .groupBy("id", "size")
+        .agg(rarest_first)
+        .select("id", "size", F.col("held.count").alias("postings"), F.col("held.shingle").alias("held"))
+    )
     columns = ["id", "size", "own", "matches", "short"]
     schema = ", ".join(f"{c} bigint" for c in columns) + ", prefix array<bigint>"
     postings = ranked.mapInPandas(choose, schema).select(*columns, F.posexplode("prefix").alias("place", "shingle"))
@@ -195,22 +199,23 @@ def similar_components(docs: DataFrame, percent: int = PERCENT, words: int = SHI
     smallest doc_id that can be reached by links (null ones aside). A null text, or one without
     words, is linked with nothing. Repeated rows all count and are linked.
     """
-    summaries = shared_table(_summaries(docs, words, percent), "summaries")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "id", "wanted")).alias("row")
-    nodes = shared_table(
-        summaries.where("node is not null").groupBy("node").agg(first).select("node", "row.*"), "different-sets"
-    )
-    fronts = summaries.select("id", "front").join(nodes.select("id"), "id").select("id", F.explode("front").alias("shingle"))
+    # The fronts are far larger than the rest, and computed again rather than kept.
+    summaries = _summaries(docs, words, percent)
+    fronts = summaries.select("doc_id", "text_key", "front")
+    summaries = shared_table(summaries.drop("front"), "summaries")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "wanted")).alias("row")
+    nodes = summaries.where("node is not null").groupBy("node").agg(first)
+    nodes = shared_table(nodes.select(F.monotonically_increasing_id().alias("id"), "node", "row.*"), "different-sets")
+
+    source = nodes.select("id", F.col("doc_id").alias("__doc_id"), F.col("text_key").alias("__text_key"))
+    same = (F.col("text_key") == F.col("__text_key")) & F.col("doc_id").eqNullSafe(F.col("__doc_id"))
+    fronts = fronts.join(source, same).select("id", F.explode("front").alias("shingle"))
     shared = fronts.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1").select("shingle")
     found = fronts.join(shared, "shingle").groupBy("id").agg(F.count("*").alias("found"))
-    possible = shared_table(
-        nodes.join(found, "id").where("found >= wanted").select("id", "doc_id", "text_key"), "sets-with-partners"
-    )
+    possible = shared_table(nodes.join(found, "id").where("found >= wanted").select("id"), "sets-with-partners")
 
     keyed = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.col("text").cast("binary").alias("text"))
-    source = possible.withColumnsRenamed({"doc_id": "__doc_id", "text_key": "__text_key"})
-    same = (F.col("text_key") == F.col("__text_key")) & F.col("doc_id").eqNullSafe(F.col("__doc_id"))
-    sets = _sets(keyed.join(source, same).dropDuplicates(["id"]).select("id", "text"), words)
+    sets = _sets(keyed.join(source.join(possible, "id"), same).dropDuplicates(["id"]).select("id", "text"), words)
     prefixes = _prefixes(sets, percent)
     links = _similar(_leader_pairs(prefixes), sets, percent)
     remaining = _remaining_pairs(prefixes, connected_components(links), percent)
