@@ -30,7 +30,7 @@ from cartwheel.llm.hashing import shingles, span_hashes
 SHINGLE_WORDS = 5
 PERCENT = 80
 # Comparing two sets costs about one posting for so many shingles.
-SHINGLES_PER_POSTING = 20
+SHINGLES_PER_POSTING = 100
 
 
 def shingle_set(text: bytes, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -49,11 +49,6 @@ def least_shared(size, percent: int):
     return -(-percent * size // 100)
 
 
-def least_shared_with_larger(size, percent: int):
-    """The same for similar sets that are not smaller."""
-    return -(-2 * percent * size // (100 + percent))
-
-
 def choose_matches(size: int, postings: np.ndarray, percent: int) -> tuple[int, int]:
     """(k, prefix length) of least estimated work for a set of ``size`` shingles.
 
@@ -107,10 +102,9 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """(shingle, id, size, own, matches, short): the shingles that each set is found by.
+    """(shingle, place, id, size, own, matches): the shingles that each set is found by, rarest first.
 
-    ``short`` ones are those by which it is found as the smaller of two sets;
-    ``own`` counts the shingles that no other set has.
+    ``own`` counts the shingles that no other set has. They would come before all others.
     """
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,9 +112,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
             rows = []
             for size, postings, held in zip(batch["size"], batch.postings, batch.held):
                 matches, length = choose_matches(size, postings, percent)
-                short = len(postings) - least_shared_with_larger(size, percent) + matches
-                rows.append((size - len(held), matches, short, held[:length]))
-            chosen = pd.DataFrame(rows, columns=["own", "matches", "short", "prefix"], index=batch.index)
+                rows.append((size - len(held), matches, held[:length]))
+            chosen = pd.DataFrame(rows, columns=["own", "matches", "prefix"], index=batch.index)
             yield pd.concat([batch[["id", "size"]], chosen], axis=1)
 
     tokens = sets.select("id", "size", F.explode("shingles").alias("shingle"))
@@ -132,10 +125,10 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
         .agg(rarest_first)
         .select("id", "size", F.col("held.count").alias("postings"), F.col("held.shingle").alias("held"))
     )
-    columns = ["id", "size", "own", "matches", "short"]
+    columns = ["id", "size", "own", "matches"]
     schema = ", ".join(f"{c} bigint" for c in columns) + ", prefix array<bigint>"
     postings = ranked.mapInPandas(choose, schema).select(*columns, F.posexplode("prefix").alias("place", "shingle"))
-    return shared_table(postings.withColumn("short", F.col("place") < F.col("short")).drop("place"), "prefixes")
+    return shared_table(postings, "prefixes")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -173,12 +166,18 @@ def _remaining_pairs(prefixes: DataFrame, components: DataFrame, percent: int) -
     mixed = main.where("components > 1").select("shingle", "main")
     side = lambda x: placed.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in placed.columns if c != "shingle"))
     rest = side("x").join(mixed, "shingle").where("component_x != main")
-    x_smaller = F.struct("size_x", "id_x") < F.struct("size_y", "id_y")
+    # Similar sets of these sizes share so many shingles; the first ``matches`` of them stand in front of the others.
+    least = F.ceil((F.col("size_x") + F.col("size_y")) * percent / (100 + percent))
+    held = lambda x: F.col(f"size_{x}") - F.col(f"own_{x}")
+    in_front = lambda x: F.col(f"place_{x}") < held(x) - least + F.least("matches_x", "matches_y")
+    # What they can share before a shingle and from it on.
+    most = F.least("place_x", "place_y") + F.least(held("x") - F.col("place_x"), held("y") - F.col("place_y"))
     met = (
         (F.col("component_x") != F.col("component_y"))
         & ((F.col("component_y") == F.col("main")) | (F.col("id_x") < F.col("id_y")))
-        & F.when(x_smaller, F.col("short_x")).otherwise(F.col("short_y"))
-        & (100 * F.least("size_x", "size_y") >= percent * F.greatest("size_x", "size_y"))
+        & in_front("x")
+        & in_front("y")
+        & (most >= least)
     )
     return (
         rest.join(side("y"), "shingle")
