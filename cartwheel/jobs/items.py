@@ -28,6 +28,8 @@ SELECT DISTINCT dt, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), CAST(NULL AS BIG
 FROM valid WHERE dt NOT IN (SELECT dt FROM valid WHERE behavior_type = 'buy')
 """)
 
+ITEM_RANK_SINGLE_SCAN_SQL = ITEM_RANK_HISTORY_SQL
+
 ITEM_RANKS_SQL = with_valid(_ITEM_COUNTS + "\nSELECT dt, item_id, buy_cnt, buy_user_cnt, item_rank FROM ranked")
 
 ITEM_RANK_ONE_DAY_SQL = with_valid(_ITEM_COUNTS + f"""
@@ -202,6 +204,35 @@ def approx_item_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.approx_item_buyers(detail(spark, data_dir))
 
 
+ITEM_DAY_UNION_ALL_SQL = ITEM_DAY_GROUPING_SETS_SQL
+
+CATEGORY_RANK_HISTORY_SQL = with_valid("""
+WITH counts AS (
+    SELECT dt, category_id, count(*) AS buy_cnt, count(DISTINCT user_id) AS buy_user_cnt
+    FROM valid WHERE behavior_type = 'buy' AND category_id IS NOT NULL GROUP BY dt, category_id
+)
+SELECT d.dt, category_id, buy_cnt, buy_user_cnt,
+       CASE WHEN category_id IS NOT NULL THEN rank() OVER (PARTITION BY d.dt ORDER BY buy_cnt DESC) END AS category_rank,
+       CASE WHEN category_id IS NOT NULL THEN rank() OVER (PARTITION BY d.dt ORDER BY buy_user_cnt DESC) END AS buyer_rank
+FROM (SELECT DISTINCT dt FROM valid) d LEFT JOIN counts c ON c.dt = d.dt
+""")
+
+
+def category_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's categories ranked by purchases and by buyers, days without sales included."""
+    return items.category_rank_history(detail(spark, data_dir))
+
+
+def item_rank_single_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking of ``item_rank_history`` from a single pass over the detail rows."""
+    return items.item_rank_single_scan(detail(spark, data_dir))
+
+
+def item_day_union_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subtotals of ``item_day_grouping_sets`` as two aggregates put together."""
+    return subtotals.item_day_union_all(detail(spark, data_dir))
+
+
 def item_day_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases per item and day with each day's total, as one grouping-sets aggregate."""
     return subtotals.item_day_grouping_sets(detail(spark, data_dir))

@@ -77,6 +77,17 @@ def item_rank_history(detail: DataFrame) -> DataFrame:
     return ranked.unionByName(placeholders)
 
 
+def category_rank_history(detail: DataFrame) -> DataFrame:
+    """Per (dt, category_id): purchases and distinct buyers with a rank by each.
+
+    Days with activity but no purchase in a known category have one row that is null but for ``dt``.
+    """
+    counts = purchases_by(detail.where(F.col("category_id").isNotNull()), ["dt", "category_id"])
+    ranked = rank_by_count(counts, ["dt"], "buy_cnt", "category_rank")
+    ranked = rank_by_count(ranked, ["dt"], "buy_user_cnt", "buyer_rank")
+    return detail.select("dt").distinct().join(ranked, "dt", "left")
+
+
 def top_items(item_ranks: DataFrame, n: int = 50) -> DataFrame:
     """Rows ranked at most ``n``, ties kept; placeholder rows drop out."""
     return item_ranks.where(F.col("item_rank") <= n)

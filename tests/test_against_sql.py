@@ -34,6 +34,9 @@ CASES = {
     "rfm_state_merge": (rfm.rfm_state_merge, rfm.RFM_STATE_MERGE_SQL),
     "repurchase_interval_distribution": (rfm.repurchase_interval_distribution, rfm.REPURCHASE_INTERVAL_DISTRIBUTION_SQL),
     "item_rank_history": (items.item_rank_history, items.ITEM_RANK_HISTORY_SQL),
+    "category_rank_history": (items.category_rank_history, items.CATEGORY_RANK_HISTORY_SQL),
+    "item_rank_single_scan": (items.item_rank_single_scan, items.ITEM_RANK_SINGLE_SCAN_SQL),
+    "item_day_union_all": (items.item_day_union_all, items.ITEM_DAY_UNION_ALL_SQL),
     "item_rank_one_day": (items.item_rank_one_day, items.ITEM_RANK_ONE_DAY_SQL),
     "top50_items_daily": (items.top50_items_daily, items.TOP50_ITEMS_DAILY_SQL),
     "top_items_by_buyers": (items.top_items_by_buyers, items.TOP_ITEMS_BY_BUYERS_SQL),
