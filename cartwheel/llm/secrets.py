@@ -35,6 +35,8 @@ KINDS = tuple(PATTERNS)
 FALSE_SHARE = 0.05
 # Combined p-values are counted in this many steps.
 STEPS = 100
+# Names made of words and numbers reach such values; one in ten random strings stays below as well.
+LEAST_P = 0.1
 
 
 def _matches(text: DataFrame, kind: str) -> DataFrame:
@@ -150,6 +152,7 @@ def _accepted(scored: DataFrame) -> DataFrame:
     that half's count estimates them all. A cut-off is allowed where what it
     accepts beyond their expected number is at most ``FALSE_SHARE``, give or
     take the standard error of that estimate, the square root of the count.
+    No cut-off lies under ``LEAST_P``, however few strings there are to judge by.
     """
     step = F.least(F.floor(F.col("p") * STEPS), F.lit(STEPS - 1)).cast("int")
     counted = scored.withColumn("step", step).groupBy("length_class", "step").agg(F.count("*").alias("found"))
@@ -159,7 +162,7 @@ def _accepted(scored: DataFrame) -> DataFrame:
     cuts = (
         counted.withColumn("above", F.sum("found").over(upward))
         .withColumn("expected", true_ones * (1 - F.col("step") / STEPS))
-        .where((F.col("above") - F.col("expected") <= FALSE_SHARE * F.col("above") + F.sqrt("above")) & (F.col("step") >= 1))
+        .where((F.col("above") - F.col("expected") <= FALSE_SHARE * F.col("above") + F.sqrt("above")) & (F.col("step") >= LEAST_P * STEPS))
         .groupBy("length_class")
         .agg((F.min("step") / STEPS).alias("cut"))
     )
