@@ -50,7 +50,8 @@ def labelled_texts(
     """At most ``limit`` labelled (text, label) rows, drawn by a hash of doc_id.
 
     A doc_id with several labels gets the more frequent one (1 on a tie);
-    null labels and ids are left out. ``keep`` filters on ``doc_id``.
+    null labels and ids are left out. ``keep`` filters on ``doc_id``. The
+    labels, at most ``limit`` of them, go to the texts, which stay in place.
     """
     votes = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & keep)
@@ -59,7 +60,9 @@ def labelled_texts(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(votes, "doc_id")
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
+        F.broadcast(votes), "doc_id"
+    )
 
 
 def numbered(df: DataFrame, name: str, number: str = "number") -> DataFrame:

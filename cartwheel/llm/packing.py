@@ -15,6 +15,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +29,57 @@ from cartwheel.llm.common import shared_table
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+# A task remembers the ids of up to twice as many words, each of at most so many bytes.
+KNOWN_WORDS, KNOWN_WORD_BYTES = 250_000, 64
+
+
+class TextEncoder:
+    """Token ids of texts, each word encoded once while it is remembered.
+
+    Words are what ASCII white space separates. Tokenizers to which white space
+    means more than the end of a word get whole texts.
+    """
+
+    def __init__(self, spec: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        probe = "One  two,\nthree\t4 "
+        parts = self._encode(probe.split())
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.by_word = self._encode([probe]) == [b"".join(parts)] and not any(
+            token.lstrip or token.rstrip or token.single_word or token.content.split() != [token.content] for token in added
+        )
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        if not self.by_word:
+            return self._encode(texts)
+        words = [text.encode("utf-8").split() for text in texts]
+        if len(self.recent) > KNOWN_WORDS:
+            self.older, self.recent = self.recent, {}
+        missing = set().union(*words).difference(self.recent)
+        known = missing.intersection(self.older)
+        self.recent.update((word, self.older[word]) for word in known)
+        new = list(missing - known)
+        self.recent.update(zip(new, self._encode([word.decode("utf-8") for word in new])))
+        ids = [b"".join(map(self.recent.__getitem__, ws)) for ws in words]
+        for word in new:
+            if len(word) > KNOWN_WORD_BYTES:
+                del self.recent[word]
+        return ids
+
+
+@lru_cache(maxsize=1)
+def text_encoder(spec: str) -> TextEncoder:
+    """The encoder of a tokenizer, kept while a Python worker lives."""
+    return TextEncoder(spec)
 
 
 def token_pieces(
@@ -35,23 +87,20 @@ def token_pieces(
 ) -> DataFrame:
     """Documents as token ids closed by id 0, cut into pieces of ``capacity`` where they are longer.
 
-    A null text counts as empty. The tokenizer file is read once on Spark's
+    A null text counts as empty; of repeated rows each gives its own pieces. The tokenizer file is read once on Spark's
     driver and sent to the tasks. ``keep_ids`` adds the ids as ``token_ids``.
     """
     spec = Path(tokenizer_file).read_text(encoding="utf-8")
     schema = PIECES + (", token_ids array<int>" if keep_ids else "")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(spec)
+        encoder = text_encoder(spec)
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at : at + 200]
                 rows = []
-                encoded = tokenizer.encode_batch_fast(part.text.fillna("").tolist(), add_special_tokens=False)
-                for doc_id, encoding in zip(part.doc_id, encoded):
-                    ids = np.array([*encoding.ids, END_OF_TEXT], dtype="<u4")
+                for doc_id, encoded in zip(part.doc_id, encoder.encode(part.text.fillna("").tolist())):
+                    ids = np.append(np.frombuffer(encoded, dtype="<u4"), np.uint32(END_OF_TEXT))
                     for number, start in enumerate(range(0, len(ids), capacity)):
                         piece = ids[start : start + capacity]
                         row = (doc_id, number, start, len(piece), zlib.crc32(piece.tobytes()))
