@@ -4,14 +4,15 @@ Every document gets several sketches. A sketch takes the three smallest of
 its five-word shingles under one hash function, repeats told apart by how
 often they came before, and keeps them in text order. Two documents share a
 sketch with a chance that falls with their edit distance, also when the same
-passages stand in another order. Documents that share a sketch are aligned,
-and only aligned pairs of at least the wanted similarity link up.
+passages stand in another order. Documents that share a sketch are aligned
+word by word, and only pairs of at least the wanted similarity link up.
 
 Groups of copies stay cheap at any size. Equal texts are one node. In each
 sketch bucket all members are compared with one leader, the member whose
 other sketches are shared most (the text that the copies come from, if it is
 there). Texts still apart after that are compared if they share one of their
-rarest shingles, which every pair of the wanted similarity does.
+rarest shingles, which every pair does that shares the wanted part of its
+shingles.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from cartwheel.llm.common import shared_table, text_key
+from cartwheel.llm.common import arrow_batches, shared_table, text_key
 from cartwheel.llm.graph import connected_components
 from cartwheel.llm.hashing import mix, occurrence_labelled, shingles, word_hashes
 
@@ -33,6 +34,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 SKETCH_SHINGLES = 3
+# Pairs of texts go to Python in batches of about this size, however long the texts are.
+BATCH_BYTES = 16 << 20
 
 
 def order_sketches(labelled: np.ndarray, sketches: int = SKETCHES, picks: int = SKETCH_SHINGLES) -> np.ndarray:
@@ -52,28 +55,64 @@ def order_sketches(labelled: np.ndarray, sketches: int = SKETCHES, picks: int =
     return out
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Shared share of two shingle sequences, counting only shingles that align in order.
-
-    With a similarity of at least ``least``, aligned places differ by no more
-    than the shingles that may be missing, which is the width of the band.
-    Below ``least`` the value may be too low.
+def _rising(places: np.ndarray) -> np.ndarray:
+    """Where one of the longest rising subsequences of ``places`` stands."""
+    if (np.diff(places) > 0).all():
+        return np.arange(len(places))
+    tails: list[int] = []
+    ends: list[int] = []
+    before = np.full(len(places), -1)
+    for k, place in enumerate(places.tolist()):
+        at = bisect_left(tails, place)
+        before[k] = ends[at - 1] if at else -1
+        tails[at : at + 1] = [place]
+        ends[at : at + 1] = [k]
+    chain = [ends[-1]]
+    while before[chain[-1]] >= 0:
+        chain.append(before[chain[-1]])
+    return np.array(chain[::-1])
+
+
+def labelled_shingles(words: np.ndarray) -> np.ndarray:
+    return occurrence_labelled(shingles(words, SHINGLE_WORDS))
+
+
+def aligned_similarity(
+    a: np.ndarray, b: np.ndarray, least: float = SIMILARITY, a_shingles: np.ndarray | None = None
+) -> float:
+    """Share of aligned words in two word sequences: aligned / (words of both - aligned).
+
+    Shingles that both hold in the same order fix the alignment. With a
+    similarity of at least ``least`` their places differ by no more than the
+    words that may be missing, which is the width of the band. Words between
+    them count if they stand as far apart as the shingle before or after, so a
+    changed word costs one word and not the five shingles around it. The value
+    may be too low below ``least``, and where words were put in or left out at
+    places less than a shingle apart.
     """
-    if min(len(a), len(b)) < least * max(len(a), len(b)):
+    if not len(a) or min(len(a), len(b)) < least * max(len(a), len(b)):
         return 0.0
-    order = np.argsort(a)
-    found = np.searchsorted(a, b, sorter=order).clip(max=len(a) - 1)
-    places = order[found]
+    x, y = labelled_shingles(a) if a_shingles is None else a_shingles, labelled_shingles(b)
+    order = np.argsort(x)
+    found = order[np.searchsorted(x, y, sorter=order).clip(max=len(x) - 1)]
     band = int((1 - least) * (len(a) + len(b))) + 1
-    places = places[(a[places] == b) & (np.abs(places - np.arange(len(b))) <= band)]
-    if len(places) > 1 and (np.diff(places) <= 0).any():
-        tails: list[int] = []
-        for place in places.tolist():
-            at = bisect_left(tails, place)
-            tails[at : at + 1] = [place]
-        common = len(tails)
-    else:
-        common = len(places)
+    there = np.flatnonzero((x[found] == y) & (np.abs(found - np.arange(len(y))) <= band))
+    if not len(there):
+        return 0.0
+    there = there[_rising(found[there])]
+    starts = found[there]
+    word = np.arange(len(a))
+    following = np.searchsorted(starts, word, side="right")
+    # Room for the words up to the next aligned shingle, and from the one before.
+    floor = np.append(-1, there)[following]
+    ceiling = np.append(there, len(b))[following]
+    aligned = np.zeros(len(a), dtype=bool)
+    for nearest in (following - 1, following):
+        nearest = nearest.clip(0, len(there) - 1)
+        place = word + there[nearest] - starts[nearest]
+        inside = (place >= floor) & (place < ceiling) & (place >= 0)
+        aligned |= inside & (b[place.clip(0, len(b) - 1)] == a)
+    common = min(int(aligned.sum()), len(b))
     return common / (len(a) + len(b) - common)
 
 
@@ -81,32 +120,43 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for text in batch.text:
-            labelled = occurrence_labelled(shingles(word_hashes(text), SHINGLE_WORDS))
+            labelled = labelled_shingles(word_hashes(text))
             rows.append(order_sketches(labelled).view(np.int64) if len(labelled) else [])
         yield pd.DataFrame({"node": batch.node, "doc_id": batch.doc_id, "sketches": rows})
 
 
+def _hashed_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        # Half of each hash is enough to compare words at given places.
+        words = [word_hashes(text).astype(np.uint32).view(np.int32) for text in batch.text]
+        yield pd.DataFrame({"node": batch.node, "words": words})
+
+
 @F.pandas_udf(DoubleType())
-def _pair_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
+def _pair_similarity(a: pd.Series, left: pd.Series, right: pd.Series) -> pd.Series:
     last, kept, out = None, None, []
-    for a, b in zip(left, right):
-        if a != last:
-            last, kept = a, occurrence_labelled(shingles(word_hashes(a), SHINGLE_WORDS))
-        out.append(aligned_similarity(kept, occurrence_labelled(shingles(word_hashes(b), SHINGLE_WORDS))))
+    for node, x, y in zip(a, left, right):
+        x, y = x.astype(np.uint64), y.astype(np.uint64)
+        if node != last:
+            last, kept = node, labelled_shingles(x)
+        out.append(aligned_similarity(x, y, a_shingles=kept))
     return pd.Series(out, dtype="float64")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of nodes whose texts are similar enough."""
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+    left = texts.select(F.col("node").alias("a"), F.col("words").alias("words_a"))
+    right = texts.select(F.col("node").alias("b"), F.col("words").alias("words_b"))
     compared = pairs.join(right, "b").join(left, "a")
-    return shared_table(
-        compared.select("a", "b", _pair_similarity("text_a", "text_b").alias("similarity"))
-        .where(F.col("similarity") >= similarity)
-        .select("a", "b"),
-        "links",
-    )
+    shorter, longer = F.least(*map(F.size, ("words_a", "words_b"))), F.greatest(*map(F.size, ("words_a", "words_b")))
+    with arrow_batches(pairs.sparkSession, BATCH_BYTES):
+        return shared_table(
+            compared.where(shorter >= similarity * longer)
+            .select("a", "b", _pair_similarity("a", "words_a", "words_b").alias("similarity"))
+            .where(F.col("similarity") >= similarity)
+            .select("a", "b"),
+            "links",
+        )
 
 
 def _rare_shingle_pairs(texts: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
@@ -121,8 +171,8 @@ def _rare_shingle_pairs(texts: DataFrame, parts: DataFrame, similarity: float) -
 
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for node, component, text in zip(batch.node, batch.component, batch.text):
-                own = occurrence_labelled(shingles(word_hashes(text), SHINGLE_WORDS)).view(np.int64)
+            for node, component, words in zip(batch.node, batch.component, batch.words):
+                own = labelled_shingles(words.astype(np.uint64)).view(np.int64)
                 rarest = len(own) - int(np.ceil(similarity * len(own))) + 1
                 yield pd.DataFrame({"node": node, "component": component, "shingle": own, "size": len(own), "rarest": rarest})
 
@@ -193,10 +243,10 @@ def _classes_by_text(docs: DataFrame, similarity: float) -> DataFrame:
     needed = shared.select("node").distinct()
     source = nodes.join(needed, "node", "left_semi").select("node", F.col("doc_id").alias("__doc_id"))
     texts = shared_table(
-        keyed.join(source, (keyed.node == source.node) & keyed.doc_id.eqNullSafe(F.col("__doc_id")), "left_semi").select(
-            "node", "text"
-        ),
-        "texts",
+        keyed.join(source, (keyed.node == source.node) & keyed.doc_id.eqNullSafe(F.col("__doc_id")), "left_semi")
+        .select("node", "text")
+        .mapInPandas(_hashed_words, "node binary, words array<int>"),
+        "words",
     )
     links = _links(first, texts, similarity)
     parts = connected_components(links)
