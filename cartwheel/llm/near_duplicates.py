@@ -100,17 +100,15 @@ def aligned_similarity(
     if not len(there):
         return 0.0
     there = there[_rising(found[there])]
-    starts = found[there]
+    # Both texts' starts and ends lie on each other as well.
+    starts = np.concatenate([[-1], found[there], [len(a)]])
+    there = np.concatenate([[-1], there, [len(b)]])
     word = np.arange(len(a))
     following = np.searchsorted(starts, word, side="right")
-    # Room for the words up to the next aligned shingle, and from the one before.
-    floor = np.append(-1, there)[following]
-    ceiling = np.append(there, len(b))[following]
     aligned = np.zeros(len(a), dtype=bool)
     for nearest in (following - 1, following):
-        nearest = nearest.clip(0, len(there) - 1)
         place = word + there[nearest] - starts[nearest]
-        inside = (place >= floor) & (place < ceiling) & (place >= 0)
+        inside = (place >= np.maximum(there[following - 1], 0)) & (place < there[following])
         aligned |= inside & (b[place.clip(0, len(b) - 1)] == a)
     common = min(int(aligned.sum()), len(b))
     return common / (len(a) + len(b) - common)
