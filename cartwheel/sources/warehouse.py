@@ -153,6 +153,11 @@ class Warehouse:
             writer = writer.partitionBy(partition_col)
         writer.parquet(self.path(table))
 
+    def replace(self, df: DataFrame, table: str) -> DataFrame:
+        """Write ``df`` as the whole of an unpartitioned table and return its rows."""
+        df.write.mode("overwrite").parquet(self.path(table))
+        return self.spark.read.schema(df.schema).parquet(self.path(table))
+
     def publish(self, df: DataFrame, table: str, columns: list[str], start=None, end=None) -> DataFrame:
         """Write ``df`` with the backfill sink and return the written days."""
         self.overwrite_dynamic(df, table)

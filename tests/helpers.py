@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-SOURCE_TABLES = ("behavior_log", "landing_lines", "outlet_revenue")
+SOURCE_TABLES = ("behavior_log", "landing_lines", "outlet_revenue", "orders")
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.jobs import items, journeys, landing, layers, metrics, outlets, rfm, runs, streams
+from cartwheel.jobs import customers, items, journeys, landing, layers, metrics, outlets, rfm, runs, streams
 from tests.helpers import assert_same_rows, duckdb_frame
 
 CASES = {
@@ -78,6 +78,10 @@ CASES = {
     "daily_run_with_quality_rules": (runs.daily_run_with_quality_rules, runs.DAILY_RUN_WITH_QUALITY_RULES_SQL),
     "warehouse_after_expiry": (runs.warehouse_after_expiry, runs.WAREHOUSE_AFTER_EXPIRY_SQL),
     "dashboard_refresh": (runs.dashboard_refresh, runs.DASHBOARD_REFRESH_SQL),
+    "rfm_segment_revenue": (customers.rfm_segment_revenue, customers.RFM_SEGMENT_REVENUE_SQL),
+    "cohort_lifetime_revenue": (customers.cohort_lifetime_revenue, customers.COHORT_LIFETIME_REVENUE_SQL),
+    "weekly_user_growth": (customers.weekly_user_growth, customers.WEEKLY_USER_GROWTH_SQL),
+    "item_category_history": (customers.item_category_history, customers.ITEM_CATEGORY_HISTORY_SQL),
     "stream_traffic_by_day": (streams.stream_traffic_by_day, streams.STREAM_TRAFFIC_BY_DAY_SQL),
     "stream_hourly_behavior_counts": (streams.stream_hourly_behavior_counts, streams.STREAM_HOURLY_BEHAVIOR_COUNTS_SQL),
     "stream_user_buy_state": (streams.stream_user_buy_state, streams.STREAM_USER_BUY_STATE_SQL),
@@ -114,6 +118,10 @@ ODD_CASES = [
     "ingest_landing_csv",
     "landing_file_audit",
     "daily_run",
+    "rfm_segment_revenue",
+    "cohort_lifetime_revenue",
+    "weekly_user_growth",
+    "item_category_history",
 ]
 
 
