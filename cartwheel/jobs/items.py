@@ -153,6 +153,19 @@ SELECT items, CAST(len(items) AS INTEGER) AS set_size, buyers, buyers / (SELECT
 CO_PURCHASE_RULES_SQL = _rules_sql("item_id", "item_a", "item_b")
 CATEGORY_CO_PURCHASE_RULES_SQL = _rules_sql("category_id", "category_a", "category_b")
 
+CROSS_SELL_OFFERS_SQL = with_valid(f"""
+WITH rules AS (SELECT * FROM ({CO_PURCHASE_RULES_SQL})),
+owned AS (SELECT DISTINCT user_id, item_id FROM valid WHERE behavior_type = 'buy'),
+best AS (
+    SELECT o.user_id, r.item_b AS item_id, r.confidence AS score, r.item_a AS because_item_id
+    FROM owned o JOIN rules r ON r.item_a = o.item_id
+    WHERE NOT EXISTS (SELECT 1 FROM owned x WHERE x.user_id = o.user_id AND x.item_id = r.item_b)
+    QUALIFY row_number() OVER (PARTITION BY o.user_id, r.item_b ORDER BY r.confidence DESC, r.item_a) = 1
+)
+SELECT user_id, CAST(row_number() OVER w AS INTEGER) AS offer_no, item_id, score, because_item_id
+FROM best WINDOW w AS (PARTITION BY user_id ORDER BY score DESC, item_id) QUALIFY offer_no <= 5
+""")
+
 
 def item_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily best-seller ranking with a placeholder row for days without sales; writes the item table."""
@@ -243,6 +256,11 @@ def co_purchase_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.association_rules(detail(spark, data_dir), "item_id", 100, "item_a", "item_b")
 
 
+def cross_sell_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five items most likely to follow from what each buyer has bought."""
+    return baskets.cross_sell_offers(detail(spark, data_dir), co_purchase_rules(spark, data_dir))
+
+
 def category_co_purchase_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category-pair association rules among the 100 best-selling categories."""
     return baskets.association_rules(detail(spark, data_dir), "category_id", 100, "category_a", "category_b")

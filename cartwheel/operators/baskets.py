@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import BUY
@@ -83,6 +83,40 @@ def association_rules(
     )
 
 
+def cross_sell_offers(detail: DataFrame, rules: DataFrame, per_buyer: int = 5) -> DataFrame:
+    """The items that ``rules`` (item_a, item_b, confidence) suggest most strongly to each buyer.
+
+    Nobody is offered what they have bought. An item suggested by several rules
+    has the greatest confidence among them, and ``because_item_id`` is that
+    rule's bought item, the smallest on a tie. Only items with rules are
+    paired, so a buyer has at most as many candidates as there are such items.
+    """
+    owned = baskets(detail)
+    suggested = owned.join(rules.withColumnRenamed("item_a", "item_id"), "item_id").select(
+        "user_id", F.col("item_b").alias("item_id"), F.struct("confidence", -F.col("item_id")).alias("reason")
+    )
+    # Bought items carry no reason; one aggregate then finds them and the best rule.
+    bought = owned.select("user_id", "item_id", F.lit(None).cast(suggested.schema["reason"].dataType).alias("reason"))
+    offers = (
+        suggested.unionByName(bought)
+        .groupBy("user_id", "item_id")
+        .agg(F.max("reason").alias("reason"), F.count_if(F.col("reason").isNull()).alias("bought"))
+        .where("bought = 0")
+        .select(
+            "user_id",
+            "item_id",
+            F.col("reason.confidence").alias("score"),
+            (-F.col("reason").getField(suggested.schema["reason"].dataType.names[1])).alias("because_item_id"),
+        )
+    )
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
+    return (
+        offers.withColumn("offer_no", F.row_number().over(best))
+        .where(F.col("offer_no") <= per_buyer)
+        .select("user_id", "offer_no", "item_id", "score", "because_item_id")
+    )
+
+
 def frequent_itemsets(detail: DataFrame, min_support: float = 0.001, max_size: int = 3, min_floor: int = 2) -> DataFrame:
     """All sets of 1 to ``max_size`` items held by at least ``min_count`` baskets.
 

@@ -45,6 +45,7 @@ CASES = {
     "item_conversion_daily": (items.item_conversion_daily, items.ITEM_CONVERSION_DAILY_SQL),
     "item_day_grouping_sets": (items.item_day_grouping_sets, items.ITEM_DAY_GROUPING_SETS_SQL),
     "co_purchase_rules": (items.co_purchase_rules, items.CO_PURCHASE_RULES_SQL),
+    "cross_sell_offers": (items.cross_sell_offers, items.CROSS_SELL_OFFERS_SQL),
     "frequent_itemsets": (items.frequent_itemsets, items.FREQUENT_ITEMSETS_SQL),
     "category_co_purchase_rules": (items.category_co_purchase_rules, items.CATEGORY_CO_PURCHASE_RULES_SQL),
     "outlet_revenue_rollup": (outlets.outlet_revenue_rollup, outlets.OUTLET_REVENUE_ROLLUP_SQL),
@@ -105,6 +106,7 @@ ODD_CASES = [
     "item_rank_history",
     "co_purchase_rules",
     "frequent_itemsets",
+    "cross_sell_offers",
     "outlet_revenue_rollup",
     "outlet_revenue_cube",
     "invalid_event_reasons",
