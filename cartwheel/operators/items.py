@@ -9,6 +9,7 @@ each task's rows to the best k before the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import BUY, CART, FAV, PV, count_where, safe_ratio
 
+# Events that one task of the item conversion holds by user.
+TASK_EVENTS = 250_000
+
 ITEM_RANK_COLUMNS = ["dt", "item_id", "buy_cnt", "buy_user_cnt", "item_rank"]
 
 
@@ -116,9 +120,15 @@ def top_items_per_category(detail: DataFrame, n: int = 10) -> DataFrame:
 
 
 def item_conversion_daily(detail: DataFrame) -> DataFrame:
-    """Per (dt, item_id): behaviour counts, viewers, buyers and the viewers' buy rate."""
+    """Per (dt, item_id): behaviour counts, viewers, buyers and the viewers' buy rate.
+
+    The rows are counted first and dealt to as many tasks as their number
+    asks for, so that the users a task keeps apart do not grow with the log.
+    """
     bt = F.col("behavior_type")
-    per_user = detail.groupBy("dt", "item_id", "user_id").agg(
+    tasks = max(1, math.ceil(detail.count() / TASK_EVENTS))
+    dealt = detail.select("dt", "item_id", "user_id", "behavior_type").repartition(tasks, "dt", "item_id")
+    per_user = dealt.groupBy("dt", "item_id", "user_id").agg(
         count_where(bt == PV).alias("pv"),
         count_where(bt == FAV).alias("fav"),
         count_where(bt == CART).alias("cart"),

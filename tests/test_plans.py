@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cartwheel.jobs import common, items, layers, metrics, rfm
-from cartwheel.operators import daily_metrics as dm
+from cartwheel.operators import daily_metrics as dm, items as rankings
 from cartwheel.operators.clean import clean_events_daily
 from cartwheel.schemas import DETAIL
 
@@ -72,3 +72,12 @@ def test_rolling_counts_do_not_expand_rows_per_window_day(spark, small_dir):
     activity = dm.user_day_activity(common.detail(spark, small_dir))
     plan = dm.rolling_active_users(activity)._jdf.queryExecution().optimizedPlan().toString()
     assert "sequence(" not in plan
+
+
+def test_item_conversion_deals_more_events_to_more_tasks(spark, small_dir, monkeypatch):
+    events = common.detail(spark, small_dir)
+    expected = sorted(rankings.item_conversion_daily(events).collect())
+    monkeypatch.setattr(rankings, "TASK_EVENTS", 100)
+    dealt = rankings.item_conversion_daily(events)
+    assert dealt.rdd.getNumPartitions() == -(-events.count() // 100)
+    assert sorted(dealt.collect()) == expected
