@@ -170,19 +170,25 @@ def approx_item_buyers(detail: DataFrame, precision: int = 12) -> DataFrame:
     )
 
 
+def purchases_and_days(detail: DataFrame) -> DataFrame:
+    """Purchases per (dt, item, user), and one row without item and user for each day's other events."""
+    buy = F.col("behavior_type") == BUY
+    return detail.groupBy(
+        "dt", F.when(buy, F.col("item_id")).alias("item_id"), F.when(buy, F.col("user_id")).alias("user_id")
+    ).agg(count_where(buy).alias("_buys"))
+
+
 def item_rank_single_scan(detail: DataFrame) -> DataFrame:
     """:func:`item_rank_history` from one grouping-sets aggregate over all detail rows.
 
     The (dt, item) set gives each item's purchases and buyers; the (dt) set
     gives each day's purchase total, whose zero marks a day without sales
-    that gets the placeholder row. Equal to the two-scan form; it expands
-    every row once per set, which trades memory for a single pass.
+    that gets the placeholder row. Other events only show that a day exists:
+    without item and user they shrink to one row per day before the shuffle.
     """
-    bt = F.col("behavior_type")
-    per_user = detail.groupBy("dt", "item_id", "user_id").agg(count_where(bt == BUY).alias("_buys"))
-    sets = per_user.groupingSets([["dt", "item_id"], ["dt"]], "dt", "item_id").agg(
+    sets = purchases_and_days(detail).groupingSets([["dt", "item_id"], ["dt"]], "dt", "item_id").agg(
         F.sum("_buys").cast("long").alias("buy_cnt"),
-        F.count_distinct(F.when(F.col("_buys") > 0, F.col("user_id"))).cast("long").alias("buy_user_cnt"),
+        F.count("user_id").cast("long").alias("buy_user_cnt"),
         F.grouping("item_id").alias("_day_row"),
     )
     item_rows = sets.where((F.col("_day_row") == 0) & (F.col("buy_cnt") > 0)).select("dt", "item_id", "buy_cnt", "buy_user_cnt")

@@ -81,3 +81,10 @@ def test_item_conversion_deals_more_events_to_more_tasks(spark, small_dir, monke
     dealt = rankings.item_conversion_daily(events)
     assert dealt.rdd.getNumPartitions() == -(-events.count() // 100)
     assert sorted(dealt.collect()) == expected
+
+
+def test_single_scan_ranking_shuffles_purchases_and_days_only(spark, small_dir):
+    events = common.detail(spark, small_dir)
+    buys = events.where("behavior_type = 'buy'").select("dt", "item_id", "user_id").distinct().count()
+    other_days = events.where("behavior_type <> 'buy'").select("dt").distinct().count()
+    assert rankings.purchases_and_days(events).count() == buys + other_days
