@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cartwheel.llm.packing import pack_sequences, plan_sequences, token_pieces
+from cartwheel.llm.packing import TextEncoder, pack_sequences, plan_sequences, token_pieces
 from cartwheel.llm.vector_search import nearest_neighbours
 
 
@@ -50,6 +52,23 @@ def test_packed_ids_are_those_of_the_texts(spark):
     assert pack_sequences(token_pieces(docs.limit(0), path)).isEmpty()
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
+def test_words_are_encoded_once_and_as_the_tokenizer_does():
+    encoder = TextEncoder(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8"))
+    encode, new = encoder._encode, []
+    encoder._encode = lambda texts: new.extend(texts) or encode(texts)
+    encoder.encode(pa.array(["Word word, WORD.\nword", "word. Word,"]))
+    assert sorted(new) == [",", ".", "word"]
+
+    # Texts made up for the test, from parts that change what their neighbours mean.
+    parts = ["a", "B", "J\u030c", "=\u0338", "'s", "'", "'T", ".", "%%", "9", "É", "e\u0301", "İ", "Σ", "中", "\u1100\u1161", "😀"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>", " ", "  ", "\n", "\x0b", "\x1c", "\x00", "\x85", "\u00a0", "\u0301"]
+    chance = random.Random(5)
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 12))) for _ in range(20_000)]
+    expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [e.ids for e in expected]
+
+
 def test_vector_search_finds_nine_in_ten(spark):
     chance = np.random.default_rng(3)
     vectors = chance.normal(size=(1500, 12)).astype(np.float32)
